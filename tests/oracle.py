@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -27,6 +28,24 @@ def _norm(v, digits):
         if math.isnan(v):
             return None
         return round(v, digits)
+    if isinstance(v, dict):
+        if set(v) == {"key", "value"} and isinstance(v["key"], (list, tuple, np.ndarray)):
+            return ("map",) + tuple(sorted(zip((_norm(k, digits) for k in v["key"]),
+                                               (_norm(x, digits) for x in v["value"])), key=str))
+        if set(v) == {"key", "value"}:
+            return (_norm(v["key"], digits), _norm(v["value"], digits))
+        if all(not isinstance(x, (dict, list, tuple, np.ndarray)) for x in v.values()) and \
+                not (set(v) <= {"key", "value"}):
+            return ("map",) + tuple(sorted(((_norm(k, digits), _norm(x, digits)) for k, x in v.items()), key=str))
+        return tuple(_norm(x, digits) for x in v.values())
+    if isinstance(v, (list, tuple, np.ndarray)):
+        items = [_norm(x, digits) for x in v]
+        if items and all(type(x) is tuple and len(x) == 2 and x[:1] != ("map",) for x in items) and \
+                not isinstance(v, np.ndarray) and isinstance(v, list) and all(type(x) is tuple for x in v):
+            return ("map",) + tuple(sorted(items, key=str))
+        return tuple(items)
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item(), digits)
@@ -41,7 +60,8 @@ def _norm(v, digits):
 
 def rows(df: pd.DataFrame, digits: int = 6) -> list[tuple]:
     out = [tuple(_norm(v, digits) for v in r) for r in df.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if isinstance(x, (int, float, str)) else str(x))
+                                           for x in r))
 
 
 def assert_same(spark_df, expected: pd.DataFrame, digits: int = 6, rel: float = 1e-9):
