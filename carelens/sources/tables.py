@@ -22,9 +22,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> str:
-    """Comma-separated text with a header line; NULL is written as an empty field."""
+    """Comma-separated text with a header line; NULL is written as an empty field.
+
+    Values are written exactly: surrounding spaces are kept, and an empty
+    string is quoted so it reads back as empty text rather than NULL.
+    """
     (df.write.mode(mode).option("header", header).option("nullValue", "")
-     .option("emptyValue", "").csv(path))
+     .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
