@@ -9,14 +9,15 @@ evaluates with the distributed evaluation operators.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import class_probability
 from carelens.operators import evaluation as ev
-from carelens.operators.features import propensity_stages
-from carelens.operators.prep import split_rows
+from carelens.operators.features import indexed_stages, propensity_stages
+from carelens.operators.models import feature_slot_names, save_and_reload
+from carelens.operators.prep import random_folds, split_rows
 from carelens.plans.billing_frame import (CATEGORY_COLUMNS, DAY_COLUMNS, DEMOGRAPHIC_COLUMNS,
                                           FLAG_COLUMNS, MONEY_COLUMNS, TIME_COLUMNS,
                                           billing_model_frame)
@@ -66,3 +67,123 @@ def billing_propensity_gains(spark: SparkSession, data_dir: str, out_dir: str |
     write_parquet(scored, out_dir, mode="overwrite")
     written = spark.read.parquet(out_dir)
     return ev.gains_table(written, "score", LABEL, "call_id", 20)
+
+
+def term_names(slots: list[str]) -> list[str]:
+    """Model term names: '<column>=<level>' for category slots, '<column>_bucket=<i>' for bucket slots,
+    the column name for plain numerics."""
+    names, seen = [], {}
+    for s in slots:
+        for c in CATEGORY_COLUMNS:
+            if s.startswith(f"{c}_idx_vec_"):
+                names.append(f"{c}={s[len(c) + 9:]}")
+                break
+        else:
+            for c in MONEY_COLUMNS + DAY_COLUMNS:
+                if s.startswith(f"{c}_bucket_vec_"):
+                    i = seen.get(c, 0)
+                    seen[c] = i + 1
+                    names.append(f"{c}_bucket={i}")
+                    break
+            else:
+                names.append(s)
+    return names
+
+
+def billing_batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fits the propensity pipeline on all calls, saves and reloads it, scores every call.
+
+    The reloaded pipeline's scores are written as 'call_id,probability' lines
+    and returned.
+    """
+    frame = labelled_frame(spark, data_dir).persist()
+    base = out_dir or scratch_path(spark, "billing-batch")
+    fitted = propensity_pipeline().fit(frame)
+    reloaded = save_and_reload(fitted, f"{base}/model")
+    scored = score(reloaded, frame.drop("label", LABEL), ["call_id"]).withColumnRenamed("score", "probability")
+    write_lines(scored, f"{base}/scores", ["call_id", "probability"], mode="overwrite")
+    frame.unpersist()
+    # Doubles are written in their shortest exact text form, so reading back is lossless.
+    return spark.read.schema("call_id bigint, probability double").csv(f"{base}/scores")
+
+
+def export_tables(spark: SparkSession, model: PipelineModel, frame: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(terms, levels): term, coefficient, scale for every model slot plus the intercept,
+    and the fitted category levels as (column, level, index)."""
+    indexer = model.stages[0]
+    scaler = model.stages[-2]
+    lr = model.stages[-1]
+    slots = feature_slot_names(model.transform(frame.limit(1)), "raw_features")
+    names = term_names(slots)
+    std = scaler.std.toArray()
+    coef = lr.coefficients.toArray()
+    rows = [("intercept", float(lr.intercept), 1.0)]
+    for name, w, s in zip(names, coef, std):
+        rows.append((name, float(w) if s > 0 else 0.0, float(s) if s > 0 else 1.0))
+    terms = spark.createDataFrame(rows, "term string, coefficient double, scale double")
+    levels = spark.createDataFrame(
+        [(c, lab, i) for c, labs in zip(CATEGORY_COLUMNS, indexer.labelsArray) for i, lab in enumerate(labs)],
+        "column string, level string, index int")
+    return terms, levels
+
+
+def billing_model_export_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    frame = labelled_frame(spark, data_dir).persist()
+    model = propensity_pipeline().fit(frame)
+    terms, levels = export_tables(spark, model, frame)
+    base = out_dir or scratch_path(spark, "billing-export")
+    write_parquet(terms, f"{base}/terms", mode="overwrite")
+    write_parquet(levels, f"{base}/levels", mode="overwrite")
+    frame.unpersist()
+    return spark.read.parquet(f"{base}/terms")
+
+
+def billing_cross_val_auc(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = 42) -> DataFrame:
+    """AUC of the propensity model on each fold, fitted on the other folds."""
+    frame = random_folds(labelled_frame(spark, data_dir), folds, "call_id", seed).persist()
+    results = []
+    for f in range(1, folds + 1):
+        model = propensity_pipeline().fit(frame.where(F.col("fold") != f))
+        held = score(model, frame.where(F.col("fold") == f), ["call_id", LABEL])
+        r = ev.roc_auc(held, LABEL, "score").first()
+        results.append((f, int(r.n_pos + r.n_neg), r.auc))
+    frame.unpersist()
+    return spark.createDataFrame(results, "fold int, n bigint, auc double")
+
+
+def billing_boosted_trees_auc(spark: SparkSession, data_dir: str, iterations: int = 500, depth: int = 5,
+                              bins: int = 32, seed: int = 42) -> DataFrame:
+    """Gradient-boosted trees on a 70/30 split; held-out AUC from predicted probabilities."""
+    frame = labelled_frame(spark, data_dir)
+    train, test = train_test(frame, 0.7, seed)
+    train = train.persist()
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=iterations, maxDepth=depth,
+                        maxBins=bins, seed=seed, cacheNodeIds=True, checkpointInterval=10)
+    stages = propensity_stages(CATEGORY_COLUMNS, MONEY_COLUMNS, DAY_COLUMNS, PLAIN_NUMERICS)
+    model = Pipeline(stages=stages + [gbt]).fit(train)
+    held = score(model, test, ["call_id", LABEL])
+    auc = ev.roc_auc(held, LABEL, "score").first()
+    n_train = train.count()
+    train.unpersist()
+    return spark.createDataFrame([(n_train, int(auc.n_pos + auc.n_neg), auc.auc)],
+                                 "n_train bigint, n_test bigint, auc double")
+
+
+TREE_NUMERICS = MONEY_COLUMNS + DAY_COLUMNS + FLAG_COLUMNS + DEMOGRAPHIC_COLUMNS + TIME_COLUMNS
+
+
+def billing_forest_importance(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Random forest on indexed categories and numerics; importances summed per source column."""
+    frame = labelled_frame(spark, data_dir)
+    train, _ = train_test(frame, 0.8, seed)
+    rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40, maxDepth=8, maxBins=32,
+                                impurity="entropy", featureSubsetStrategy="onethird", seed=seed)
+    model = Pipeline(stages=indexed_stages(CATEGORY_COLUMNS, TREE_NUMERICS) + [rf]).fit(train)
+    slots = feature_slot_names(model.transform(train.limit(1)), "features")
+    source = [s[:-4] if s.endswith("_idx") else s for s in slots]
+    totals: dict[str, float] = {}
+    for name, imp in zip(source, model.stages[-1].featureImportances.toArray()):
+        totals[name] = totals.get(name, 0.0) + float(imp)
+    ranked = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))
+    return spark.createDataFrame([(n, v, i + 1) for i, (n, v) in enumerate(ranked)],
+                                 "feature string, importance double, rank int")
