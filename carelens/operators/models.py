@@ -72,3 +72,48 @@ def feature_slot_names(df: DataFrame, col: str) -> list[str]:
 def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
     model.write().overwrite().save(path)
     return PipelineModel.load(path)
+
+
+ROWS_PER_PARTITION = 200_000
+
+
+def _sized(df: DataFrame) -> DataFrame:
+    """Coalesces to about one partition per ``ROWS_PER_PARTITION`` rows.
+
+    Iterative fits run one job per iteration, so on small inputs the task
+    count, not the data, sets the cost; large inputs keep their partitions.
+    """
+    n = df.count()
+    target = max(1, -(-n // ROWS_PER_PARTITION))
+    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
+
+
+def grid_cross_validate(df: DataFrame, features: Pipeline, estimator, grid: list, evaluator, fold_col: str,
+                        parallelism: int = 4) -> list[float]:
+    """Mean held-out metric of every grid point over the folds in ``fold_col``.
+
+    Feature stages are fitted once per fold on that fold's training rows and
+    shared by all grid points; the grid points of a fold are fitted
+    concurrently by ``fitMultiple`` threads.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    folds = [r[0] for r in df.select(fold_col).distinct().orderBy(fold_col).collect()]
+    totals = [0.0] * len(grid)
+    for f in folds:
+        train = df.where(F.col(fold_col) != f)
+        valid = df.where(F.col(fold_col) == f)
+        fitted = features.fit(train)
+        tr = _sized(fitted.transform(train)).persist()
+        va = _sized(fitted.transform(valid)).persist()
+
+        def run(i: int) -> tuple[int, float]:
+            model = estimator.copy(grid[i]).fit(tr)
+            return i, evaluator.evaluate(model.transform(va))
+
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            for i, metric in pool.map(run, range(len(grid))):
+                totals[i] += metric
+        tr.unpersist()
+        va.unpersist()
+    return [t / len(folds) for t in totals]

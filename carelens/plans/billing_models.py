@@ -187,3 +187,50 @@ def billing_forest_importance(spark: SparkSession, data_dir: str, seed: int = 42
     ranked = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))
     return spark.createDataFrame([(n, v, i + 1) for i, (n, v) in enumerate(ranked)],
                                  "feature string, importance double, rank int")
+
+
+def dummy_standard_features(train: DataFrame, rows: list[DataFrame], out: str = "features") -> list[DataFrame]:
+    """Every category level as a 0/1 slot plus numerics centred and divided by their
+    population deviation, all fitted on ``train`` and applied to each of ``rows``."""
+    from pyspark.ml.feature import VectorAssembler
+    from carelens.operators.features import index_strings, one_hot
+    numerics = NUMERIC_FEATURES_ALL
+    stats = train.agg(*[F.avg(c).alias(f"m_{c}") for c in numerics],
+                      *[F.stddev_pop(c).alias(f"s_{c}") for c in numerics]).first()
+    cats = Pipeline(stages=[index_strings(CATEGORY_COLUMNS),
+                            one_hot([c + "_idx" for c in CATEGORY_COLUMNS], drop_last=False)]).fit(train)
+    assembler = VectorAssembler(inputCols=[c + "_idx_vec" for c in CATEGORY_COLUMNS] + [f"z_{c}" for c in numerics],
+                                outputCol=out, handleInvalid="keep")
+    result = []
+    for df in rows:
+        z = df.select("*", *[((F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit(stats[f"s_{c}"]) if stats[f"s_{c}"]
+                              else F.lit(0.0)).alias(f"z_{c}") for c in numerics])
+        result.append(assembler.transform(cats.transform(z)))
+    return result
+
+
+NUMERIC_FEATURES_ALL = MONEY_COLUMNS + DAY_COLUMNS + FLAG_COLUMNS + DEMOGRAPHIC_COLUMNS + TIME_COLUMNS
+
+
+def billing_kernel_svm_confusion(spark: SparkSession, data_dir: str, c: float = 1.0, landmarks: int = 500,
+                                 seed: int = 42) -> DataFrame:
+    """Class-balanced RBF support vector classifier (C = 1, gamma = 1 / features) on an 80/20
+    split; held-out confusion matrix with shares of each actual class.
+
+    The kernel is approximated with Nystroem landmark features and a linear SVM.
+    """
+    from carelens.operators.kernels import fit_linear_svm, fit_nystroem
+    frame = labelled_frame(spark, data_dir)
+    train, test = train_test(frame, 0.8, seed)
+    train, test = dummy_standard_features(train, [train, test])
+    train = train.persist()
+    width = len(train.first()["features"])
+    counts = {r[LABEL]: r["count"] for r in train.groupBy(LABEL).count().collect()}
+    n = sum(counts.values())
+    weights = F.create_map(*[x for k, v in counts.items() for x in (F.lit(k), F.lit(n / (len(counts) * v)))])
+    train = train.withColumn("w", F.element_at(weights, F.col(LABEL)))
+    ny = fit_nystroem(train, "features", "rbf", gamma=1.0 / width, landmarks=landmarks, seed=seed)
+    svm = fit_linear_svm(ny.transform(train), "kfeatures", "label", c, weight="w")
+    pred = svm.transform(ny.transform(test)).select(LABEL, F.col("prediction").cast("int").alias("predicted"))
+    train.unpersist()
+    return ev.confusion_matrix(pred, LABEL, "predicted")
