@@ -77,7 +77,7 @@ def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
 ROWS_PER_PARTITION = 200_000
 
 
-def _sized(df: DataFrame) -> DataFrame:
+def sized(df: DataFrame) -> DataFrame:
     """Coalesces to about one partition per ``ROWS_PER_PARTITION`` rows.
 
     Iterative fits run one job per iteration, so on small inputs the task
@@ -104,8 +104,8 @@ def grid_cross_validate(df: DataFrame, features: Pipeline, estimator, grid: list
         train = df.where(F.col(fold_col) != f)
         valid = df.where(F.col(fold_col) == f)
         fitted = features.fit(train)
-        tr = _sized(fitted.transform(train)).persist()
-        va = _sized(fitted.transform(valid)).persist()
+        tr = sized(fitted.transform(train)).persist()
+        va = sized(fitted.transform(valid)).persist()
 
         def run(i: int) -> tuple[int, float]:
             model = estimator.copy(grid[i]).fit(tr)
