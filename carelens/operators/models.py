@@ -117,3 +117,36 @@ def grid_cross_validate(df: DataFrame, features: Pipeline, estimator, grid: list
         tr.unpersist()
         va.unpersist()
     return [t / len(folds) for t in totals]
+
+
+def cached_blocks(df: DataFrame, features: str, label: str, rows_per_block: int = 4096):
+    """Rows as cached NumPy blocks ``(X, y)`` for iterative solvers.
+
+    Each pass of an iterative solver is then one ``treeAggregate`` over the
+    cached blocks (as Spark's own ML optimizers do), with no per-pass query
+    planning or row conversion.
+    """
+    from pyspark.ml.functions import vector_to_array
+    from pyspark import StorageLevel
+
+    rows = df.select(vector_to_array(F.col(features)).alias("x"), F.col(label).cast("double").alias("y")).rdd
+
+    def to_blocks(it):
+        xs, ys = [], []
+        for r in it:
+            xs.append(r.x)
+            ys.append(r.y)
+            if len(xs) >= rows_per_block:
+                yield np.asarray(xs, dtype=np.float64), np.asarray(ys, dtype=np.float64)
+                xs, ys = [], []
+        if xs:
+            yield np.asarray(xs, dtype=np.float64), np.asarray(ys, dtype=np.float64)
+
+    blocks = rows.mapPartitions(to_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+    n = blocks.map(lambda b: len(b[1])).sum()
+    return blocks, int(n)
+
+
+def sum_blocks(blocks, fn, zero):
+    """Sum of ``fn(X, y)`` over all cached blocks, combined in a tree."""
+    return blocks.treeAggregate(zero, lambda acc, b: acc + fn(b[0], b[1]), lambda a, b: a + b, depth=2)

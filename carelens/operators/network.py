@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.operators.models import sized
+from carelens.operators.models import cached_blocks, sum_blocks
 
 
 def init_weights(n_in: int, hidden: Sequence[int], seed: int = 0) -> list[np.ndarray]:
@@ -56,33 +56,21 @@ def fit_tanh_network(train: DataFrame, features: str, label: str, hidden: Sequen
                      epochs: int = 1000, rate: float = 0.5, momentum: float = 0.1, seed: int = 0,
                      goal: float | None = None) -> tuple[list[np.ndarray], list[float]]:
     """Trained weights and the mean loss of each epoch (stopping early at ``goal``)."""
-    data = sized(train.select(vector_to_array(F.col(features)).alias("x"),
-                              F.col(label).cast("double").alias("y"))).persist()
-    n = data.count()
-    dim = len(data.first().x) if n else 0
+    blocks, n = cached_blocks(train, features, label)
+    dim = len(blocks.first()[0][0]) if n else 0
     weights = init_weights(dim, hidden, seed)
     prev = [np.zeros_like(w) for w in weights]
     history = []
-    sc = data.sparkSession.sparkContext
+    sc = train.sparkSession.sparkContext
     for _ in range(epochs):
         bw = sc.broadcast(weights)
 
-        def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            ws = bw.value
-            total = [np.zeros_like(w) for w in ws]
-            loss = 0.0
-            for pdf in batches:
-                if len(pdf) == 0:
-                    continue
-                x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["x"]])
-                g, l = gradients(x, pdf["y"].to_numpy(), ws)
-                total = [a + b for a, b in zip(total, g)]
-                loss += l
-            flat = np.concatenate([t.ravel() for t in total] + [np.array([loss])])
-            yield pd.DataFrame({"g": [flat]})
-
-        parts = data.mapInPandas(part, "g array<double>").collect()
-        flat = np.sum([np.asarray(r.g) for r in parts], axis=0) / max(n, 1)
+        def block_grad(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+            g, loss = gradients(x, y, bw.value)
+            return np.concatenate([t.ravel() for t in g] + [np.array([loss])])
+
+        zero = np.zeros(sum(w.size for w in weights) + 1)
+        flat = sum_blocks(blocks, block_grad, zero) / max(n, 1)
         bw.unpersist()
         pos = 0
         change = []
@@ -95,7 +83,7 @@ def fit_tanh_network(train: DataFrame, features: str, label: str, hidden: Sequen
         prev = change
         if goal is not None and history[-1] <= goal:
             break
-    data.unpersist()
+    blocks.unpersist()
     return weights, history
 
 
