@@ -150,3 +150,12 @@ SPARSE_INDICATOR_PRUNE_SQL = _MERGED + """,
 mn AS (SELECT key || '_' || value AS dummy, count(*) / (SELECT count(*) FROM merged) AS mean FROM lastv GROUP BY ALL)
 SELECT dummy, mean, NOT (mean < 0.05 OR suffix(dummy, '_OFF')) AS kept,
        CASE WHEN mean < 0.05 THEN 'rare' WHEN suffix(dummy, '_OFF') THEN 'off_state' END AS reason FROM mn"""
+
+
+def call_archive_stream_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              checkpoint_dir: str | None = None) -> DataFrame:
+    """Streams the member table into per-call flags and latest toggles."""
+    from carelens.streaming.call_stream import run_merge
+    base = scratch_path(spark, "call-stream")
+    return run_merge(spark, data_dir, node_codes(spark, data_dir), out_dir or f"{base}/out",
+                     checkpoint_dir or f"{base}/checkpoints", file_glob="call_archive_members*.parquet")

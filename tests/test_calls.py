@@ -35,3 +35,28 @@ def test_merge_last_value_wins_and_flags_accumulate(spark):
     assert got["c1"].toggles == {"k,toggle,x": "OFF", "k,toggle,y": "ON"}
     assert (got["c1"].ss_flag, got["c1"].inf_flag, got["c1"].xfer_flag) == (1, 1, 1)
     assert got["c2"].toggles == {}
+
+
+def test_stream_merge_equals_batch_out_of_order(spark, sf01, tmp_path):
+    import glob
+    import shutil
+    from carelens.streaming.call_stream import run_merge
+    members = calls.members(spark, sf01)
+    # Later archives land first, and some members land twice.
+    late = members.where("archive >= '/share/txl/20260401'")
+    early = members.where("archive < '/share/txl/20260401'")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def land(df, name):
+        df.coalesce(1).write.parquet(str(tmp_path / "stage" / name))
+        shutil.copy(glob.glob(str(tmp_path / "stage" / name / "part-*.parquet"))[0], str(landing / f"{name}.parquet"))
+
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    land(late, "a")
+    run_merge(spark, str(landing), calls.node_codes(spark, sf01), out, ckpt, file_glob="*.parquet")
+    land(early, "b")
+    land(late.limit(30), "c")
+    got = run_merge(spark, str(landing), calls.node_codes(spark, sf01), out, ckpt, file_glob="*.parquet",
+                    max_files_per_trigger=1)
+    assert_same(got, calls.calls_merged(spark, sf01).toPandas())
