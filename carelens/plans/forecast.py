@@ -107,3 +107,23 @@ SELECT store_nbr, item_nbr, wm_week,
 SERIES_INVENTORY_SQL = """
 SELECT store_nbr, item_nbr, min(wm_week) AS first_week, max(wm_week) AS last_week, count(*) AS n_rows,
        count(DISTINCT wm_week) AS n_weeks, sum(pos_qty) AS total_qty FROM weekly_pos GROUP BY ALL"""
+
+
+def arima_order_selection(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """Per eligible series, the ARIMA(p,0,q)(0,1,0) period-52 model with the lowest AIC."""
+    from carelens.operators import arima
+    series = nonzero_year_rows(spark, data_dir, as_of)
+    return series.groupBy(*SERIES_KEYS).applyInPandas(arima.order_rows, arima.ORDER_SCHEMA)
+
+
+def weekly_sales_forecast(spark: SparkSession, data_dir: str, as_of: int = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Whole forecasting job: per-series seasonal ARIMA forecasts 52 weeks ahead with
+    80% and 95% bounds after the fitted history, written as CSV."""
+    from carelens.operators import arima
+    series = nonzero_year_rows(spark, data_dir, as_of)
+    rows = series.groupBy(*SERIES_KEYS).applyInPandas(arima.forecast_rows, arima.FORECAST_SCHEMA)
+    result = rows.select(*SERIES_KEYS, "wm_week", week_to_date(F.col("wm_week")).alias("week_date"), "forecast",
+                         "lower_80", "upper_80", "lower_95", "upper_95", "actual", "p", "q", "status")
+    out_dir = out_dir or scratch_path(spark, "weekly-forecast")
+    write_csv(result, out_dir, mode="overwrite")
+    return spark.read.schema(result.schema).option("header", True).csv(out_dir)
