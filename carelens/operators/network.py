@@ -105,3 +105,53 @@ def network_output(df: DataFrame, features: str, weights: list[np.ndarray], out:
             yield pdf.assign(**{out: forward(x, bw.value)[-1][:, 0]})
 
     return arr.mapInPandas(run, schema).drop("_x")
+
+
+def fit_tanh_networks(blocks, n: int, dim: int, configs: list[tuple]) -> list[list[np.ndarray]]:
+    """Trains several networks at once over the same cached blocks.
+
+    ``configs`` holds (hidden units, rate, momentum, epochs, seed) per
+    network. Each epoch is one tree aggregation returning the gradients of
+    every network still training; a network stops after its own epochs.
+    """
+    weights = [init_weights(dim, (int(h),), int(s)) for h, _, _, _, s in configs]
+    prev = [[np.zeros_like(w) for w in ws] for ws in weights]
+    epochs = [int(c[3]) for c in configs]
+    sc = blocks.context
+    for epoch in range(max(epochs, default=0)):
+        active = [i for i, e in enumerate(epochs) if epoch < e]
+        bw = sc.broadcast([weights[i] for i in active])
+        sizes = [sum(w.size for w in weights[i]) for i in active]
+
+        def block_grad(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+            parts = []
+            for ws in bw.value:
+                g, _ = gradients(x, y, ws)
+                parts += [t.ravel() for t in g]
+            return np.concatenate(parts)
+
+        flat = sum_blocks(blocks, block_grad, np.zeros(sum(sizes))) / max(n, 1)
+        bw.unpersist()
+        pos = 0
+        for i in active:
+            _, rate, momentum, _, _ = configs[i]
+            change = []
+            for w in weights[i]:
+                change.append(-flat[pos:pos + w.size].reshape(w.shape))
+                pos += w.size
+            weights[i] = [w + rate * c + momentum * p for w, c, p in zip(weights[i], change, prev[i])]
+            prev[i] = change
+    return weights
+
+
+def network_accuracy(blocks, weights: list[list[np.ndarray]]) -> np.ndarray:
+    """Share of rows whose thresholded output (> 0.5) equals the label, per network."""
+    bw = blocks.context.broadcast(weights)
+
+    def count(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        out = [((forward(x, ws)[-1][:, 0] > 0.5).astype(float) == y).sum() for ws in bw.value]
+        return np.array(out + [len(y)], dtype=float)
+
+    totals = sum_blocks(blocks, count, np.zeros(len(weights) + 1))
+    bw.unpersist()
+    return totals[:-1] / max(totals[-1], 1)

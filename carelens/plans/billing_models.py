@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from carelens.functions.columns import class_probability
 from carelens.operators import evaluation as ev
 from carelens.operators.features import indexed_stages, propensity_stages
-from carelens.operators.models import feature_slot_names, save_and_reload
+from carelens.operators.models import feature_slot_names, save_and_reload, sized
 from carelens.operators.prep import random_folds, split_rows
 from carelens.plans.billing_frame import (CATEGORY_COLUMNS, DAY_COLUMNS, DEMOGRAPHIC_COLUMNS,
                                           FLAG_COLUMNS, MONEY_COLUMNS, TIME_COLUMNS,
@@ -30,7 +30,8 @@ PLAIN_NUMERICS = FLAG_COLUMNS + DEMOGRAPHIC_COLUMNS + TIME_COLUMNS
 
 
 def labelled_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return billing_model_frame(spark, data_dir).withColumn("label", F.col(LABEL).cast("double"))
+    """The model frame with a double label, in partitions sized for iterative fits."""
+    return sized(billing_model_frame(spark, data_dir).withColumn("label", F.col(LABEL).cast("double")))
 
 
 def propensity_pipeline(reg: float = 0.01, l1_ratio: float = 1.0, max_iter: int = 100) -> Pipeline:
@@ -230,7 +231,11 @@ def billing_kernel_svm_confusion(spark: SparkSession, data_dir: str, c: float =
     weights = F.create_map(*[x for k, v in counts.items() for x in (F.lit(k), F.lit(n / (len(counts) * v)))])
     train = train.withColumn("w", F.element_at(weights, F.col(LABEL)))
     ny = fit_nystroem(train, "features", "rbf", gamma=1.0 / width, landmarks=landmarks, seed=seed)
-    svm = fit_linear_svm(ny.transform(train), "kfeatures", "label", c, weight="w")
+    ktrain = ny.transform(train).persist()
+    svm = fit_linear_svm(ktrain, "kfeatures", "label", c, weight="w")
     pred = svm.transform(ny.transform(test)).select(LABEL, F.col("prediction").cast("int").alias("predicted"))
+    pred = pred.persist()
+    pred.count()
+    ktrain.unpersist()
     train.unpersist()
     return ev.confusion_matrix(pred, LABEL, "predicted")

@@ -15,6 +15,7 @@ from carelens.operators import calls as cl
 from carelens.operators import evaluation as ev
 from carelens.operators.kernels import fit_l1_hinge, fit_linear_svm, fit_nystroem, margin, platt_probability, platt_scaling
 from carelens.operators.network import fit_tanh_network, network_output
+from carelens.operators.models import sized
 from carelens.operators.prep import split_rows
 from carelens.plans.calls import call_features
 
@@ -36,7 +37,8 @@ def model_table(spark: SparkSession, data_dir: str, max_levels: int = 100_000):
     flags = [F.coalesce((F.try_element_at("toggles", F.lit(k)) == F.lit(v)).cast("double"), F.lit(0.0))
              for k, v in levels]
     feats = array_to_vector(F.array(F.col("sales_flag").cast("double"), *flags))
-    return calls.select("call_id", "tier1", F.col("tier1").cast("double").alias("label"), feats.alias("features")), levels
+    table = calls.select("call_id", "tier1", F.col("tier1").cast("double").alias("label"), feats.alias("features"))
+    return sized(table), levels
 
 
 def _split(df: DataFrame, weights, seed: int, names=("train", "test")):
@@ -83,9 +85,11 @@ def fit_calibrated_poly_svm(table: DataFrame, seed: int = 42, landmarks: int = 5
     fit_rows, calib_rows = _split(table, [0.8, 0.2], seed + 1, ("fit", "calib"))
     fit_rows = fit_rows.persist()
     ny = fit_nystroem(fit_rows, "features", "poly", POLY_GAMMA, degree=2, coef0=0.0, landmarks=landmarks, seed=seed)
-    svm = fit_linear_svm(ny.transform(fit_rows), "kfeatures", "label", POLY_C)
+    kfit = ny.transform(fit_rows).persist()
+    svm = fit_linear_svm(kfit, "kfeatures", "label", POLY_C)
     calib = margin(svm, ny.transform(calib_rows))
     platt = platt_scaling(calib, "margin", "tier1")
+    kfit.unpersist()
     fit_rows.unpersist()
     return ny, svm, platt
 

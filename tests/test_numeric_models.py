@@ -66,3 +66,17 @@ def test_arima_recovers_planted_ar1():
     assert p >= 1 and ar[0] == pytest.approx(0.7, abs=0.15)
     fitted, (fut, sd) = arima.forecast_series(y, best, 52)
     assert len(fut) == 52 and np.all(np.diff(sd) >= -1e-12)
+
+
+def test_evolve_finds_enumerated_optimum():
+    from carelens.operators.genetic import Gene, evolve
+    space = [Gene("a", 0, 7, True), Gene("b", 0, 7, True)]
+    calls = []
+
+    def fitness(batch):
+        calls.append(len(batch))
+        return [(-(a - 5) ** 2 - (b - 2) ** 2, 0.0) for a, b in batch]
+
+    history, (best, fit), (ever, ever_fit) = evolve(space, fitness, population=30, generations=15, mut=0.5, indpb=0.5)
+    assert ever_fit >= fit and ever == (5.0, 2.0)
+    assert sum(calls) <= 30 * 16 and {h["generation"] for h in history} == set(range(16))
