@@ -52,7 +52,7 @@ def range_ids(df: DataFrame, keys: Sequence[str], rows_per_range: int = 2_000_00
     target = 20 * n_ranges
     fraction = min(1.0, 1.5 * target / n)
     types = [df.schema[k].dataType.simpleString() for k in keys]
-    sample = [tuple(r) for r in df.select(*keys).sample(False, fraction, seed).collect()]
+    sample = [tuple(r) for r in df.select(*keys).sample(False, fraction, seed).limit(3 * target).collect()]
     sample.sort()
     step = len(sample) / n_ranges
     bounds = sorted({sample[int(i * step)] for i in range(1, n_ranges) if int(i * step) < len(sample)})
