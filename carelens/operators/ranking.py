@@ -41,7 +41,7 @@ def range_ids(df: DataFrame, keys: Sequence[str], rows_per_range: int = 2_000_00
               max_ranges: int = 16384, seed: int = 7) -> tuple[DataFrame, int]:
     """Adds a range id that is monotone in the (non-NULL) key tuple.
 
-    Boundaries are quantiles of a sample of at most ``20 * ranges`` keys, so
+    Boundaries are quantiles of a sample of at most ``60 * ranges`` keys, so
     the driver never holds more than that, and a range holds about
     ``rows_per_range`` rows whenever the key tuples are distinct.
     """
