@@ -24,13 +24,29 @@ ORDER_SCHEMA = ("store_nbr int, item_nbr int, n int, p int, q int, drift boolean
 
 
 def _residuals(w: np.ndarray, ar: np.ndarray, ma: np.ndarray, mu: float, start: int) -> np.ndarray:
+    """Conditional residuals from ``start`` on (earlier residuals taken as zero).
+
+    The autoregressive part is one vectorised product; only the moving-average
+    recursion runs element by element, on plain floats.
+    """
     x = w - mu
-    e = np.zeros(len(w))
-    p, q = len(ar), len(ma)
-    for t in range(start, len(w)):
-        pred = sum(ar[i] * x[t - 1 - i] for i in range(p)) + sum(ma[j] * e[t - 1 - j] for j in range(q))
-        e[t] = x[t] - pred
-    return e[start:]
+    n, p, q = len(w), len(ar), len(ma)
+    if start >= n:
+        return np.zeros(0)
+    u = x[start:].copy()
+    for i in range(p):
+        u -= ar[i] * x[start - 1 - i:n - 1 - i]
+    if q == 0:
+        return u
+    th = [float(v) for v in ma]
+    e = [0.0] * start
+    for t, ut in enumerate(u.tolist()):
+        k = start + t
+        acc = ut
+        for j in range(q):
+            acc -= th[j] * e[k - 1 - j]
+        e.append(acc)
+    return np.asarray(e[start:])
 
 
 def _roots_ok(coefs: np.ndarray, sign: float) -> bool:
@@ -41,7 +57,7 @@ def _roots_ok(coefs: np.ndarray, sign: float) -> bool:
     return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
 
 
-def fit_arma(w: np.ndarray, p: int, q: int, drift: bool, start: int = 3, iters: int = 20):
+def fit_arma(w: np.ndarray, p: int, q: int, drift: bool, start: int = 3, iters: int = 10):
     """Conditional least squares ARMA(p, q) on ``w`` from a common start index.
 
     Returns (ar, ma, mean, sigma2, n_eff) or None when the fit is not
@@ -63,7 +79,14 @@ def fit_arma(w: np.ndarray, p: int, q: int, drift: bool, start: int = 3, iters:
     s = max(start, m if q > 0 else start)
     cols = [w[s - 1 - i:n - 1 - i] - mu for i in range(p)] + [e0[s - 1 - j:n - 1 - j] for j in range(q)]
     theta = np.zeros(p + q)
-    if cols:
+    if q == 0 and drift and p > 0:
+        # Pure autoregression with a mean: one least-squares fit with a constant is the exact CSS fit.
+        xm = np.column_stack([np.ones(n - s)] + [w[s - 1 - i:n - 1 - i] for i in range(p)])
+        sol, *_ = np.linalg.lstsq(xm, w[s:], rcond=None)
+        theta = sol[1:]
+        denom = 1.0 - theta.sum()
+        mu = float(sol[0] / denom) if abs(denom) > 1e-12 else mu
+    elif cols:
         xm = np.column_stack(cols)
         theta, *_ = np.linalg.lstsq(xm, w[s:] - mu, rcond=None)
     params = np.concatenate([theta, [mu]]) if drift else theta.copy()
@@ -79,6 +102,8 @@ def fit_arma(w: np.ndarray, p: int, q: int, drift: bool, start: int = 3, iters:
 
 def _refine(w, p, q, drift, params, resid, iters):
     r = resid(params)
+    if q == 0:
+        iters = 0
     for _ in range(iters):
         if len(params) == 0:
             break
@@ -93,7 +118,10 @@ def _refine(w, p, q, drift, params, resid, iters):
         r_new = resid(new)
         if not np.all(np.isfinite(r_new)) or (r_new @ r_new) > (r @ r):
             break
+        gain = (r @ r) - (r_new @ r_new)
         params, r = new, r_new
+        if gain <= 1e-8 * max(r @ r, 1e-300):
+            break
         if np.linalg.norm(delta) < 1e-8:
             break
     ar, ma = params[:p], params[p:p + q]

@@ -109,10 +109,21 @@ SELECT store_nbr, item_nbr, min(wm_week) AS first_week, max(wm_week) AS last_wee
        count(DISTINCT wm_week) AS n_weeks, sum(pos_qty) AS total_qty FROM weekly_pos GROUP BY ALL"""
 
 
+def _spread(spark: SparkSession, series: DataFrame) -> DataFrame:
+    """Hash-partitions series by key into the session's shuffle-partition count.
+
+    Per-series model fitting is CPU-bound Python; an explicit partition count
+    keeps adaptive execution from merging the small shuffle output into a few
+    tasks, and the grouping reuses this partitioning without another shuffle.
+    """
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return series.repartition(n, *SERIES_KEYS)
+
+
 def arima_order_selection(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
     """Per eligible series, the ARIMA(p,0,q)(0,1,0) period-52 model with the lowest AIC."""
     from carelens.operators import arima
-    series = nonzero_year_rows(spark, data_dir, as_of)
+    series = _spread(spark, nonzero_year_rows(spark, data_dir, as_of))
     return series.groupBy(*SERIES_KEYS).applyInPandas(arima.order_rows, arima.ORDER_SCHEMA)
 
 
@@ -120,7 +131,7 @@ def weekly_sales_forecast(spark: SparkSession, data_dir: str, as_of: int = AS_OF
     """Whole forecasting job: per-series seasonal ARIMA forecasts 52 weeks ahead with
     80% and 95% bounds after the fitted history, written as CSV."""
     from carelens.operators import arima
-    series = nonzero_year_rows(spark, data_dir, as_of)
+    series = _spread(spark, nonzero_year_rows(spark, data_dir, as_of))
     rows = series.groupBy(*SERIES_KEYS).applyInPandas(arima.forecast_rows, arima.FORECAST_SCHEMA)
     result = rows.select(*SERIES_KEYS, "wm_week", week_to_date(F.col("wm_week")).alias("week_date"), "forecast",
                          "lower_80", "upper_80", "lower_95", "upper_95", "actual", "p", "q", "status")
