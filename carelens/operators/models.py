@@ -89,12 +89,13 @@ def sized(df: DataFrame) -> DataFrame:
 
 
 def grid_cross_validate(df: DataFrame, features: Pipeline, estimator, grid: list, evaluator, fold_col: str,
-                        parallelism: int = 4) -> list[float]:
+                        parallelism: int = 4, compact: bool = True) -> list[float]:
     """Mean held-out metric of every grid point over the folds in ``fold_col``.
 
     Feature stages are fitted once per fold on that fold's training rows and
     shared by all grid points; the grid points of a fold are fitted
-    concurrently by ``fitMultiple`` threads.
+    concurrently. ``compact`` sizes the cached fold data for per-iteration
+    solvers; tree ensembles keep one partition per core instead.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -104,8 +105,9 @@ def grid_cross_validate(df: DataFrame, features: Pipeline, estimator, grid: list
         train = df.where(F.col(fold_col) != f)
         valid = df.where(F.col(fold_col) == f)
         fitted = features.fit(train)
-        tr = sized(fitted.transform(train)).persist()
-        va = sized(fitted.transform(valid)).persist()
+        shape = sized if compact else spread
+        tr = shape(fitted.transform(train)).persist()
+        va = shape(fitted.transform(valid)).persist()
 
         def run(i: int) -> tuple[int, float]:
             model = estimator.copy(grid[i]).fit(tr)
@@ -150,3 +152,12 @@ def cached_blocks(df: DataFrame, features: str, label: str, rows_per_block: int
 def sum_blocks(blocks, fn, zero):
     """Sum of ``fn(X, y)`` over all cached blocks, combined in a tree."""
     return blocks.treeAggregate(zero, lambda acc, b: acc + fn(b[0], b[1]), lambda a, b: a + b, depth=2)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core for compute-heavy fits such as tree ensembles.
+
+    Large inputs already have more partitions and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from carelens.functions.columns import class_probability
 from carelens.operators import evaluation as ev
 from carelens.operators.features import indexed_stages, propensity_stages
-from carelens.operators.models import feature_slot_names, save_and_reload, sized
+from carelens.operators.models import feature_slot_names, save_and_reload, sized, spread
 from carelens.operators.prep import random_folds, split_rows
 from carelens.plans.billing_frame import (CATEGORY_COLUMNS, DAY_COLUMNS, DEMOGRAPHIC_COLUMNS,
                                           FLAG_COLUMNS, MONEY_COLUMNS, TIME_COLUMNS,
@@ -157,7 +157,7 @@ def billing_boosted_trees_auc(spark: SparkSession, data_dir: str, iterations: in
     """Gradient-boosted trees on a 70/30 split; held-out AUC from predicted probabilities."""
     frame = labelled_frame(spark, data_dir)
     train, test = train_test(frame, 0.7, seed)
-    train = train.persist()
+    train = spread(train).persist()
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=iterations, maxDepth=depth,
                         maxBins=bins, seed=seed, cacheNodeIds=True, checkpointInterval=10)
     stages = propensity_stages(CATEGORY_COLUMNS, MONEY_COLUMNS, DAY_COLUMNS, PLAIN_NUMERICS)
@@ -177,6 +177,7 @@ def billing_forest_importance(spark: SparkSession, data_dir: str, seed: int = 42
     """Random forest on indexed categories and numerics; importances summed per source column."""
     frame = labelled_frame(spark, data_dir)
     train, _ = train_test(frame, 0.8, seed)
+    train = spread(train).persist()
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40, maxDepth=8, maxBins=32,
                                 impurity="entropy", featureSubsetStrategy="onethird", seed=seed)
     model = Pipeline(stages=indexed_stages(CATEGORY_COLUMNS, TREE_NUMERICS) + [rf]).fit(train)
