@@ -139,15 +139,20 @@ def peel_layers(edges: DataFrame, reverse: bool = False, max_rounds: int = 100_0
     nodes = e.select(G, F.col("u").alias("node")).union(e.select(G, F.col("v").alias("node"))).distinct()
     remaining = _checkpointed(nodes)
     live = _checkpointed(e)
-    done = None
+    rounds = []
     for r in range(max_rounds):
-        free = remaining.join(live.select(G, F.col("v").alias("node")), [G, "node"], "left_anti")
-        free = _checkpointed(free.withColumn("layer", F.lit(r)))
+        # Each round's free nodes derive from checkpointed state, so caching them is enough.
+        free = remaining.join(live.select(G, F.col("v").alias("node")), [G, "node"], "left_anti") \
+            .withColumn("layer", F.lit(r)).persist()
         if free.isEmpty():
+            free.unpersist()
             break
-        done = free if done is None else _checkpointed(done.unionByName(free))
+        rounds.append(free)
         remaining = _checkpointed(remaining.join(free.select(G, "node"), [G, "node"], "left_anti"))
         live = _checkpointed(live.join(free.select(G, F.col("node").alias("u")), [G, "u"], "left_anti"))
+    done = None
+    for free in rounds:
+        done = free if done is None else done.unionByName(free)
     layered = nodes.join(done, [G, "node"], "left") if done is not None else nodes.withColumn("layer", F.lit(None))
     return layered.select(G, "node", F.col("layer").cast("int").alias("layer"))
 
