@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.columns import parse_number
 from carelens.operators.ranking import ordered_prefix
+from carelens.session import ensure_checkpoint_dir
 
 G = "graph_id"
 
@@ -122,6 +123,8 @@ def link_offsets(edges: DataFrame, rows_per_range: int = 2_000_000) -> DataFrame
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
+    """Materialises ``df`` in the session's checkpoint folder, cutting its lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
