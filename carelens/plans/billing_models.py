@@ -157,7 +157,8 @@ def billing_boosted_trees_auc(spark: SparkSession, data_dir: str, iterations: in
     """Gradient-boosted trees on a 70/30 split; held-out AUC from predicted probabilities."""
     frame = labelled_frame(spark, data_dir)
     train, test = train_test(frame, 0.7, seed)
-    train = spread(train).persist()
+    # Boosting fits one tree at a time, so per-pass job cost dominates small inputs: keep rows compact.
+    train = sized(train).persist()
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=iterations, maxDepth=depth,
                         maxBins=bins, seed=seed, cacheNodeIds=True, checkpointInterval=10)
     stages = propensity_stages(CATEGORY_COLUMNS, MONEY_COLUMNS, DAY_COLUMNS, PLAIN_NUMERICS)
