@@ -107,26 +107,6 @@ def principal_components(df: DataFrame, cols: Sequence[str], k: int = 3, out_pre
         *[(F.get(arr, j) * F.lit(signs[j])).alias(f"{out_prefix}{j + 1}") for j in range(k)])
 
 
-def dummy_columns(df: DataFrame, key_cols: Sequence[str], map_col: str, max_levels: int = 100_000) -> tuple[DataFrame, list[str]]:
-    """One 0/1 column per (key, value) level found in a map column.
-
-    The level vocabulary is fitted first and must stay within ``max_levels``
-    (it becomes the column list); a call lacking a key gets 0 for its levels.
-    """
-    levels = (df.select(F.explode(map_col).alias("k", "v")).select(F.concat_ws("_", "k", "v").alias("d"))
-              .distinct())
-    names = [r.d for r in levels.limit(max_levels + 1).collect()]
-    if len(names) > max_levels:
-        raise ValueError(f"more than {max_levels} dummy levels")
-    names.sort()
-    flags = []
-    for name in names:
-        flags.append(F.coalesce(F.exists(F.map_entries(F.col(map_col)),
-                                         lambda e: F.concat_ws("_", e["key"], e["value"]) == F.lit(name)).cast("int"),
-                                F.lit(0)).alias(name))
-    return df.select(*key_cols, *flags), names
-
-
 def feature_domains(train: DataFrame, df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     """Learns [min, max] of each feature on training rows and flags every row's value.
 
