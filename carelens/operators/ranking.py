@@ -38,14 +38,14 @@ def _bisect_expr(key: Column, bounds: list[tuple], types: list[str], lo: int, hi
 
 
 def range_ids(df: DataFrame, keys: Sequence[str], rows_per_range: int = 2_000_000,
-              max_ranges: int = 16384, seed: int = 7) -> tuple[DataFrame, int]:
+              max_ranges: int = 16384, seed: int = 7, n_rows: int | None = None) -> tuple[DataFrame, int]:
     """Adds a range id that is monotone in the (non-NULL) key tuple.
 
     Boundaries are quantiles of a sample of at most ``60 * ranges`` keys, so
     the driver never holds more than that, and a range holds about
     ``rows_per_range`` rows whenever the key tuples are distinct.
     """
-    n = df.count()
+    n = df.count() if n_rows is None else n_rows
     n_ranges = max(1, min(max_ranges, math.ceil(n / max(1, rows_per_range))))
     if n_ranges == 1:
         return df.withColumn(_RANGE, F.lit(0)), 1
@@ -62,18 +62,19 @@ def range_ids(df: DataFrame, keys: Sequence[str], rows_per_range: int = 2_000_00
 
 def ordered_prefix(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (),
                    sums: Mapping[str, Column] | None = None, rank_col: str = "rank",
-                   rows_per_range: int = 2_000_000, seed: int = 7) -> DataFrame:
+                   rows_per_range: int = 2_000_000, seed: int = 7, n_rows: int | None = None) -> DataFrame:
     """Rank (1-based) and inclusive running sums in ``order_by`` order within each group.
 
     The keys ``partition_by + order_by`` must be non-NULL and should be
     distinct (add a unique tiebreak column); equal tuples get distinct ranks
     in an unspecified order. Equivalent to ``row_number`` and running ``sum``
-    over ``Window.partitionBy(partition_by).orderBy(order_by)``.
+    over ``Window.partitionBy(partition_by).orderBy(order_by)``. Pass
+    ``n_rows`` when the row count is already known to save a pass.
     """
     sums = dict(sums or {})
     keys = list(partition_by) + list(order_by)
     base = df.select("*", *[c.alias(f"_v_{name}") for name, c in sums.items()])
-    ranged, n_ranges = range_ids(base, keys, rows_per_range=rows_per_range, seed=seed)
+    ranged, n_ranges = range_ids(base, keys, rows_per_range=rows_per_range, seed=seed, n_rows=n_rows)
 
     local_w = (Window.partitionBy(_RANGE, *partition_by).orderBy(*order_by)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
