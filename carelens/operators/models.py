@@ -77,13 +77,14 @@ def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
 ROWS_PER_PARTITION = 200_000
 
 
-def sized(df: DataFrame) -> DataFrame:
+def sized(df: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Coalesces to about one partition per ``ROWS_PER_PARTITION`` rows.
 
     Iterative fits run one job per iteration, so on small inputs the task
     count, not the data, sets the cost; large inputs keep their partitions.
+    ``n_rows`` may be any cheap upper bound (such as a Parquet row count).
     """
-    n = df.count()
+    n = df.count() if n_rows is None else n_rows
     target = max(1, -(-n // ROWS_PER_PARTITION))
     return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
 

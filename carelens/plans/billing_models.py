@@ -22,7 +22,7 @@ from carelens.plans.billing_frame import (CATEGORY_COLUMNS, DAY_COLUMNS, DEMOGRA
                                           FLAG_COLUMNS, MONEY_COLUMNS, TIME_COLUMNS,
                                           billing_model_frame)
 from carelens.session import scratch_path
-from carelens.sources.tables import write_lines, write_parquet
+from carelens.sources.tables import read_table, write_lines, write_parquet
 
 LABEL = "billing"
 # Numeric inputs kept as they are (money and day counts are bucketed instead).
@@ -30,8 +30,14 @@ PLAIN_NUMERICS = FLAG_COLUMNS + DEMOGRAPHIC_COLUMNS + TIME_COLUMNS
 
 
 def labelled_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model frame with a double label, in partitions sized for iterative fits."""
-    return sized(billing_model_frame(spark, data_dir).withColumn("label", F.col(LABEL).cast("double")))
+    """The model frame with a double label, in partitions sized for iterative fits.
+
+    The size comes from the raw call table's row count, which Parquet answers
+    from file footers, so the frame itself is not computed an extra time.
+    """
+    calls = read_table(spark, data_dir, "ivr_calls").count()
+    frame = billing_model_frame(spark, data_dir).withColumn("label", F.col(LABEL).cast("double"))
+    return sized(frame, calls)
 
 
 def propensity_pipeline(reg: float = 0.01, l1_ratio: float = 1.0, max_iter: int = 100) -> Pipeline:
