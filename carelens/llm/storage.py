@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 
 from carelens.session import scratch_path
@@ -16,3 +17,10 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def file_system(path: str) -> tuple[FileSystem, str]:
+    """The store that holds a path or URI, and the path within it; works inside tasks."""
+    if path.startswith("file:"):
+        path = "/" + path.removeprefix("file:").lstrip("/")
+    return (LocalFileSystem(), path) if path.startswith("/") else FileSystem.from_uri(path)
