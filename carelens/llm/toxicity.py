@@ -17,6 +17,8 @@ from carelens.llm.storage import keep
 
 LEXICON_WORDS = 64
 NEAR_WORDS = 5
+#: Share of the best word's gain that any other word of the lexicon must reach.
+LEAST_GAIN = 0.25
 
 #: Words that address a reader directly.
 SECOND_PERSON = "you your yours yourself tu te toi ton vous votre vos du dich dir dein deine ihr euch usted ustedes tú ti".split()
@@ -123,8 +125,9 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
         return lambda docs, id_col="doc_id", text_col="text": docs.select(id_col, F.lit(toxic / max(n, 1)).alias("score"))
     words = rows.mapInArrow(_word_counts, "word long, toxic long, n long").groupBy("word").agg(F.sum("toxic").alias("a"), F.sum("n").alias("n"))
     rude, clean = (F.col("a") + 1) / (toxic + 2), (F.col("n") - F.col("a") + 1) / (n - toxic + 2)
-    lexicon = np.array([r[0] for r in words.where((F.col("a") >= 3) & (rude > 3 * clean)).orderBy(
-        ((rude - clean) * F.log(rude / clean)).desc(), "word").select("word").limit(LEXICON_WORDS).collect()], dtype=np.int64).view(np.uint64)
+    gain = (rude - clean) * F.log(rude / clean)
+    best = words.where((F.col("a") >= 3) & (rude > clean)).select("word", gain.alias("gain")).orderBy(F.desc("gain"), "word").limit(LEXICON_WORDS).collect()
+    lexicon = np.array([r["word"] for r in best if r["gain"] >= LEAST_GAIN * best[0]["gain"]], dtype=np.int64).view(np.uint64)
 
     known = keep(_features(rows.withColumn("key", F.struct("toxic", (F.pmod(F.xxhash64("text"), F.lit(3)) == 0).alias("held"))), "key", "text", lexicon)
                  .select("id.*", "features").coalesce(4), "features")
