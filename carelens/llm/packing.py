@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carelens.llm import textscan
 from carelens.llm.tokens import encoder
 
-POOL_PIECES = 1024
+POOL_PIECES = 256
 
 PIECES = ("id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "loss_tokens long")
@@ -120,7 +120,7 @@ def _pack(tokenizer: str, limits: tuple[int, int, int], end_id: int):
 
         whole = min(limits[0], limits[2])
         for batch in batches:
-            for row, data, offsets in textscan.text_chunks(batch.column(2)):
+            for row, data, offsets in textscan.text_chunks(batch.column(2), 4 * textscan.CHUNK_BYTES):
                 docs = batch.column(0).slice(row, len(offsets) - 1).to_pylist()
                 ids, at = encoder(tokenizer).encode(data, offsets)
                 prompts = batch.column(1).slice(row, len(docs))

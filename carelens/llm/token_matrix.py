@@ -94,7 +94,7 @@ def _rows(tokenizer: str, width: int, end_id: int, pad_id: int):
             pieces.clear()
 
         for batch in batches:
-            for row, data, offsets in textscan.text_chunks(batch.column(1)):
+            for row, data, offsets in textscan.text_chunks(batch.column(1), 4 * textscan.CHUNK_BYTES):
                 ids, at = encoder(tokenizer).encode(data, offsets)
                 for i, doc in enumerate(batch.column(0).slice(row, len(offsets) - 1).to_pylist()):
                     own = np.append(ids[at[i]:at[i + 1]], np.uint32(end_id))

@@ -1,8 +1,9 @@
 """Byte-level BPE ids of whole text columns.
 
 A vocabulary's split rule is applied to a chunk of texts at once with array
-operations; each different word of a chunk is looked up in a bounded table,
-and only words that aren't there go through the BPE merges.
+operations; each different word of a chunk is looked up in a table of fixed
+size, where a new word takes the place of an older one, and only words that
+aren't there go through the BPE merges.
 """
 
 from __future__ import annotations
@@ -10,13 +11,15 @@ from __future__ import annotations
 import json
 import unicodedata
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import tiktoken
 
 from carelens.llm import textscan
 
-TABLE_WORDS = 1_000_000
+TABLE_BITS = 21
+TABLE_IDS = 16_000_000
 
 _LETTER, _NUMBER, _SPACE = 1, 2, 3
 _WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -76,12 +79,10 @@ class BytePairEncoder:
             raise ValueError("the ids of this vocabulary don't follow the order of its merges")
         ranks = {bytes(byte_of[c] for c in word): i for word, i in vocab.items() if all(c in byte_of for c in word) and (len(word) == 1 or i <= merged[-1])}
         self.words = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
-        self._clear()
-
-    def _clear(self) -> None:
-        self.slots: dict[int, int] = {}
-        self.ids = np.zeros(1 << 16, dtype=np.uint32)
-        self.ends = np.zeros(TABLE_WORDS * 2, dtype=np.int64)
+        self.hashes = np.zeros(1 << TABLE_BITS, dtype=np.uint64)
+        self.begins = np.zeros(1 << TABLE_BITS, dtype=np.int64)
+        self.sizes = np.zeros(1 << TABLE_BITS, dtype=np.int64)
+        self.ids, self.used = np.zeros(1 << 20, dtype=np.uint32), 0
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a chunk of texts, and the offsets of each text's ids."""
@@ -92,27 +93,25 @@ class BytePairEncoder:
         ends = np.append(starts[1:], len(points))
         hashes = textscan.span_hash(textscan.prefix_hash(_character_tables()[1][points]), starts, ends)
         different, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.slots) > TABLE_WORDS:
-            self._clear()
-        keys = different.tolist()
-        slots = np.array([self.slots.get(k, -1) for k in keys], dtype=np.int64)
-        new = np.flatnonzero(slots < 0)
+        if self.used > TABLE_IDS:
+            self.hashes[:], self.used = 0, 0
+        slots = different >> np.uint64(64 - TABLE_BITS)
+        begins, sizes = self.begins[slots], self.sizes[slots]
+        new = np.flatnonzero(self.hashes[slots] != different)
         if len(new):
-            found = [self.words.encode_ordinary(text[a:b]) for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-            slots[new] = np.arange(len(self.slots), len(self.slots) + len(new))
-            self.slots.update(zip([keys[i] for i in new.tolist()], slots[new].tolist()))
-            low, used = slots[new[0]], int(self.ends[slots[new[0]] - 1]) if slots[new[0]] else 0
-            stops = used + np.cumsum([len(w) for w in found])
-            while len(self.ends) < low + len(new):
-                self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-            self.ends[low:low + len(new)] = stops
+            encode = self.words.encode_ordinary
+            found = [encode(text[a:b]) for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
+            sizes[new] = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+            stops = self.used + np.cumsum(sizes[new])
+            begins[new] = stops - sizes[new]
             while len(self.ids) < stops[-1]:
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.ids[used:stops[-1]] = [i for w in found for i in w]
-        begins = np.where(slots > 0, self.ends[slots - 1], 0)
-        sizes = (self.ends[slots] - begins)[which]
+            self.ids[self.used:stops[-1]] = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(stops[-1] - self.used))
+            self.used = int(stops[-1])
+            self.hashes[slots[new]], self.begins[slots[new]], self.sizes[slots[new]] = different[new], begins[new], sizes[new]
+        begins, sizes = begins[which], sizes[which]
         total = np.concatenate([[0], np.cumsum(sizes)])
-        return self.ids[textscan.gather_ranges(begins[which], sizes)], total[np.searchsorted(starts, at)]
+        return self.ids[textscan.gather_ranges(begins, sizes)], total[np.searchsorted(starts, at)]
 
 
 @lru_cache(maxsize=2)
