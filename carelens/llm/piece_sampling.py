@@ -44,10 +44,12 @@ class PieceLattice:
         self.longest = max(len(t) for t in texts if "  " not in t)
         points = np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32)
         ends = np.cumsum([len(t) for t in texts])
-        hashes = textscan.span_hash(textscan.prefix_hash(_point_codes(points)), np.append(0, ends[:-1]), ends)
-        order = np.argsort(hashes)
-        self.hashes, self.ids = hashes[order], np.array(plain, dtype=np.int64)[order]
-        self.weights = ((np.arange(len(plain)) + 10.0) ** -sharpness)[order]
+        sums, begins = textscan.prefix_hash(_point_codes(points)), np.append(0, ends[:-1])
+        starts = np.repeat(begins, ends - begins)
+        self.hashes, first = np.unique(textscan.span_hash(sums, starts, np.arange(len(points)) + 1), return_index=True)
+        self.ids, self.weights = np.full(len(first), -1, dtype=np.int64), np.zeros(len(first))
+        whole = np.searchsorted(self.hashes, textscan.span_hash(sums, begins, ends))
+        self.ids[whole], self.weights[whole] = plain, (np.arange(len(plain)) + 10.0) ** -sharpness
         self.rare = (size + 10.0) ** -sharpness
         contents = [b""] * size
         for i, t in zip(plain, texts):
@@ -63,29 +65,33 @@ class PieceLattice:
 
         Forward filtering runs once for each different word, over all words at
         a time: the states of a word are the places between its characters,
-        and the arcs into a state are the pieces that end there.
+        and the arcs into a state are the pieces that end there. A piece is
+        looked for only while some piece starts like the text.
         """
         sums = textscan.prefix_hash(_point_codes(points))
         _, first, which = np.unique(textscan.span_hash(sums, starts, ends), return_index=True, return_inverse=True)
         begin, length = starts[first], ends[first] - starts[first]
         base = np.cumsum(length + 1) - length - 1
-        state = textscan.gather_ranges(base + 1, length)
-        place = textscan.gather_ranges(np.ones_like(length), length)
-        at = textscan.gather_ranges(begin + 1, length)
+        state = textscan.gather_ranges(base, length)
+        place = textscan.gather_ranges(np.zeros_like(length), length)
+        left = np.repeat(length, length) - place
+        at = textscan.gather_ranges(begin, length)
 
         arcs = []
         for size in range(1, min(self.longest, int(length.max())) + 1):
-            if size > 1:
-                fits = place >= size
-                state, place, at = state[fits], place[fits], at[fits]
-            hashes = textscan.span_hash(sums, at - size, at)
+            hashes = textscan.span_hash(sums, at, at + size)
             found = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
             known = self.hashes[found] == hashes
-            arcs.append((state[known], place[known], np.full(known.sum(), size), self.ids[found[known]], self.weights[found[known]]))
+            piece = np.where(known, self.ids[found], -1)
+            full = np.flatnonzero(piece >= 0)
+            arcs.append((state[full] + size, place[full] + size, np.full(len(full), size), piece[full], self.weights[found[full]]))
             if size == 1:
-                char = points[at[~known] - 1].astype(np.int64)
+                rare = np.flatnonzero(piece < 0)
+                char = points[at[rare]].astype(np.int64)
                 n_bytes = 1 + (char >= 0x80) + (char >= 0x800) + (char >= 0x10000)
-                arcs.append((state[~known], place[~known], np.ones_like(char), -1 - char, self.rare ** n_bytes))
+                arcs.append((state[rare] + 1, place[rare] + 1, np.ones_like(char), -1 - char, self.rare ** n_bytes))
+            longer = np.flatnonzero(known & (left > size))
+            state, place, left, at = state[longer], place[longer], left[longer], at[longer]
         into, place, size, piece, weight = map(np.concatenate, zip(*arcs))
         order = np.argsort(place * (base[-1] + length[-1] + 1) + into, kind="stable")
         into, place, size, piece, weight = (x[order] for x in (into, place, size, piece, weight))
@@ -166,7 +172,7 @@ def _segment(model: str, sharpness: float, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = lattice(model, sharpness)
         for batch in batches:
-            for row, data, offsets in textscan.text_chunks(batch.column(1)):
+            for row, data, offsets in textscan.text_chunks(batch.column(1), 4 * textscan.CHUNK_BYTES):
                 keys = batch.column(0).slice(row, len(offsets) - 1)
                 spaced = np.insert(data, offsets[:-1], 0x20)
                 _, points, at = textscan.code_points(spaced, offsets + np.arange(len(offsets)))
