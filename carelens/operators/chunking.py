@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,29 +43,15 @@ LEXICON = {
     "what": "WP", "who": "WP", "which": "WDT", "when": "WRB", "why": "WRB", "how": "WRB", "where": "WRB",
 }
 
-# English stopwords removed from noun phrases.
-STOPWORDS = [
-    "i", "me", "my", "myself", "we", "our", "ours", "ourselves", "you", "your", "yours", "yourself",
-    "yourselves", "he", "him", "his", "himself", "she", "her", "hers", "herself", "it", "its", "itself",
-    "they", "them", "their", "theirs", "themselves", "what", "which", "who", "whom", "this", "that",
-    "these", "those", "am", "is", "are", "was", "were", "be", "been", "being", "have", "has", "had",
-    "having", "do", "does", "did", "doing", "a", "an", "the", "and", "but", "if", "or", "because", "as",
-    "until", "while", "of", "at", "by", "for", "with", "about", "against", "between", "into", "through",
-    "during", "before", "after", "above", "below", "to", "from", "up", "down", "in", "out", "on", "off",
-    "over", "under", "again", "further", "then", "once", "here", "there", "when", "where", "why", "how",
-    "all", "any", "both", "each", "few", "more", "most", "other", "some", "such", "no", "nor", "not",
-    "only", "own", "same", "so", "than", "too", "very", "s", "t", "can", "will", "just", "don", "should",
-    "now",
-]
-
 # Irregular word forms and their lemmas.
 LEMMAS = {"children": "child", "men": "man", "women": "woman", "people": "person", "feet": "foot",
           "teeth": "tooth", "mice": "mouse", "geese": "goose", "bought": "buy", "went": "go", "gone": "go"}
 
-# One character per tag for the grammar matcher; other tags map to 'x'.
-TAG_CODES = {"DT": "D", "PRP$": "P", "JJ": "J", "NN": "N", "NNP": "R"}
-# Noun-phrase rules applied in order to still unchunked tokens.
-NP_RULES = [r"D?J*N", r"[DP]?J*N", r"R+", r"NN"]
+# The part a tag can play in a noun phrase: opener, modifier or noun.
+TAG_CODES = {"DT": "o", "PDT": "o", "PRP$": "o", "JJ": "m", "JJR": "m", "JJS": "m", "CD": "m",
+             "NN": "n", "NNS": "n", "NNP": "n", "NNPS": "n"}
+# A phrase may open with determiners or a possessive and ends with its last noun.
+NP_RULES = [r"o*m*n+"]
 
 
 def tag_tokens(tokens: DataFrame) -> DataFrame:
@@ -191,7 +178,7 @@ def normalize_phrases(phrases: DataFrame) -> DataFrame:
     Stems are computed once per distinct word in an Arrow batch and joined back.
     """
     words = phrases.select("*", F.posexplode(F.split("phrase", " ")).alias("pos", "w"))
-    kept = words.where(F.length("w").between(2, 40) & ~F.lower("w").isin(STOPWORDS)).withColumn("lw", F.lower("w"))
+    kept = words.where(F.length("w").between(2, 40) & ~F.lower("w").isin(StopWordsRemover.loadDefaultStopWords("english"))).withColumn("lw", F.lower("w"))
     vocab = kept.select("lw").distinct()
 
     def stem_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.base import Transformer as PipelineStage
-from pyspark.ml.feature import (Bucketizer, OneHotEncoder, PCA, StandardScaler, StringIndexer,
+from pyspark.ml.feature import (Bucketizer, OneHotEncoder, PCA, StandardScaler, StringIndexer, StringIndexerModel,
                                 VectorAssembler, VectorIndexer)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +30,27 @@ def index_strings(cols: Sequence[str], order: str = "frequencyDesc", handle_inva
                          stringOrderType=order, handleInvalid=handle_invalid)
 
 
-def one_hot(cols: Sequence[str], suffix: str = "_vec", drop_last: bool = True) -> OneHotEncoder:
-    return OneHotEncoder(inputCols=list(cols), outputCols=[c + suffix for c in cols], dropLast=drop_last,
-                         handleInvalid="keep")
+class FrequentLevelIndexer(Estimator):
+    """Indexes every level but the last; that one and unseen values share the last index.
+
+    ``one_hot`` drops the last index, so a category of n levels gets n - 1 slots.
+    """
+
+    def __init__(self, cols: Sequence[str]):
+        super().__init__()
+        self.cols = list(cols)
+
+    def _fit(self, dataset: DataFrame) -> StringIndexerModel:
+        levels = [list(labels) for labels in index_strings(self.cols).fit(dataset).labelsArray]
+        return StringIndexerModel.from_arrays_of_labels(
+            [labels[:-1] or labels for labels in levels], inputCols=self.cols,
+            outputCols=[c + "_idx" for c in self.cols], handleInvalid="keep")
+
+
+def one_hot(cols: Sequence[str], suffix: str = "_vec", invalid: str = "error") -> OneHotEncoder:
+    """A slot for every index but the last; with ``invalid='keep'``, for every index that the fit saw."""
+    return OneHotEncoder(inputCols=list(cols), outputCols=[c + suffix for c in cols], dropLast=True,
+                         handleInvalid=invalid)
 
 
 def bucketize(cols: Sequence[str], splits: Sequence[float], suffix: str = "_bucket") -> Bucketizer:
@@ -60,12 +78,14 @@ def propensity_stages(categories: Sequence[str], money: Sequence[str], days: Seq
     """Index and one-hot the categories, bucket and one-hot money and day counts,
     keep the other numerics, assemble, then scale by sample deviation without centring."""
     bucketed = list(money) + list(days)
-    stages: list[PipelineStage] = [index_strings(categories)]
+    stages: list[PipelineStage] = [FrequentLevelIndexer(categories)]
     if money:
         stages.append(bucketize(money, MONEY_SPLITS))
     if days:
         stages.append(bucketize(days, DAY_SPLITS))
-    stages.append(one_hot([c + "_idx" for c in categories] + [c + "_bucket" for c in bucketed]))
+    stages.append(one_hot([c + "_idx" for c in categories]))
+    if bucketed:
+        stages.append(one_hot([c + "_bucket" for c in bucketed], invalid="keep"))
     stages.append(assemble([c + "_idx_vec" for c in categories] + [c + "_bucket_vec" for c in bucketed]
                            + list(numerics), "raw_features"))
     stages.append(standardize("raw_features", out, center=False))

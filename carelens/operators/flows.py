@@ -8,6 +8,8 @@ cut by checkpoints each round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -114,12 +116,12 @@ def link_offsets(edges: DataFrame, rows_per_range: int = 2_000_000) -> DataFrame
     v = F.coalesce(F.col("value"), F.lit(0.0))
     base = edges.select(G, "source", "target", v.alias("value"))
     at_src = ordered_prefix(base, ["target"], partition_by=[G, "source"], sums={"_cs": F.col("value")},
-                            rank_col="_r1", rows_per_range=rows_per_range)
-    at_src = at_src.select(G, "source", "target", "value", (F.col("_cs") - F.col("value")).alias("source_offset"))
+                            rank_col="_r1", rows_per_range=rows_per_range, inclusive=False)
+    at_src = at_src.select(G, "source", "target", "value", F.col("_cs").alias("source_offset"))
     at_tgt = ordered_prefix(at_src, ["source"], partition_by=[G, "target"], sums={"_ct": F.col("value")},
-                            rank_col="_r2", rows_per_range=rows_per_range)
+                            rank_col="_r2", rows_per_range=rows_per_range, inclusive=False)
     return at_tgt.select(G, "source", "target", "value", "source_offset",
-                         (F.col("_ct") - F.col("value")).alias("target_offset"))
+                         F.col("_ct").alias("target_offset"))
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -128,7 +130,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def peel_layers(edges: DataFrame, reverse: bool = False, max_rounds: int = 100_000) -> DataFrame:
+def peel_layers(edges: DataFrame, reverse: bool = False) -> DataFrame:
     """Longest-path depth of every node by repeated removal of nodes without incoming edges.
 
     A node removed in round r has depth r: sources in round 0, any other node
@@ -143,7 +145,7 @@ def peel_layers(edges: DataFrame, reverse: bool = False, max_rounds: int = 100_0
     remaining = _checkpointed(nodes)
     live = _checkpointed(e)
     rounds = []
-    for r in range(max_rounds):
+    for r in count():
         # Each round's free nodes derive from checkpointed state, so caching them is enough.
         free = remaining.join(live.select(G, F.col("v").alias("node")), [G, "node"], "left_anti") \
             .withColumn("layer", F.lit(r)).persist()
@@ -174,7 +176,7 @@ def node_layers(edges: DataFrame) -> DataFrame:
     return j.select(G, "node", layer.cast("int").alias("layer"), status.alias("status"))
 
 
-def roll_up_weights(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def roll_up_weights(edges: DataFrame) -> DataFrame:
     """In forests, an edge into a leaf takes the leaf's weight (its incoming value, NULL as 0);
     any other edge the sum of its target's rolled outgoing edges.
 
@@ -193,8 +195,6 @@ def roll_up_weights(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     totals = _checkpointed(leaf_w.select(G, F.col("target").alias("node"), F.col("value").alias("total")))
     max_h = h.agg(F.max("layer")).first()[0]
     for level in range(1, (max_h or 0) + 1):
-        if level > max_rounds:
-            break
         parents = h.where(F.col("layer") == level).select(G, F.col("node").alias("source"))
         kids = ok_edges.join(parents, [G, "source"], "left_semi").join(
             totals.select(G, F.col("node").alias("target"), "total"), [G, "target"])

@@ -86,7 +86,7 @@ def sized(df: DataFrame, n_rows: int | None = None) -> DataFrame:
     """
     n = df.count() if n_rows is None else n_rows
     target = max(1, -(-n // ROWS_PER_PARTITION))
-    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
+    return df.coalesce(target) if target < df.sparkSession.sparkContext.defaultParallelism else df
 
 
 def grid_cross_validate(df: DataFrame, features: Pipeline, estimator, grid: list, evaluator, fold_col: str,

@@ -1,8 +1,7 @@
 """Exact global ranks and running sums without a single-task window.
 
 ``Window.orderBy`` with no partition moves every row into one task. Here the
-ordering keys are cut into key ranges whose boundaries come from a bounded
-sample. Each range is ranked by a window partitioned on its range id, and the
+rows are range-partitioned by their ordering keys. Each range is ranked by a window partitioned on its range id, and the
 totals of earlier ranges are added as offsets. The offsets table has at most
 one row per range and group, so the work spreads over all executors while
 the result equals the single-window one exactly.
@@ -16,72 +15,51 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_RANGE = "_range_id"
-
-
-def _key_struct(keys: Sequence[str]) -> Column:
-    return F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
-
+from carelens.session import ensure_checkpoint_dir
 
-def _lit_struct(values: Sequence, types: Sequence[str]) -> Column:
-    return F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(values, types))])
-
-
-def _bisect_expr(key: Column, bounds: list[tuple], types: list[str], lo: int, hi: int) -> Column:
-    """Number of boundaries ``<= key`` among ``bounds[lo:hi]``, plus ``lo``, as a search tree."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key >= _lit_struct(bounds[mid], types),
-                  _bisect_expr(key, bounds, types, mid + 1, hi)).otherwise(
-        _bisect_expr(key, bounds, types, lo, mid))
+_RANGE = "_range_id"
 
 
 def range_ids(df: DataFrame, keys: Sequence[str], rows_per_range: int = 2_000_000,
-              max_ranges: int = 16384, seed: int = 7, n_rows: int | None = None) -> tuple[DataFrame, int]:
+              n_rows: int | None = None) -> tuple[DataFrame, int]:
     """Adds a range id that is monotone in the (non-NULL) key tuple.
 
-    Boundaries are quantiles of a sample of at most ``60 * ranges`` keys, so
-    the driver never holds more than that, and a range holds about
-    ``rows_per_range`` rows whenever the key tuples are distinct.
+    The rows are range-partitioned by the keys and the partition's number is
+    materialised with them, so later passes see the same ranges. A range holds
+    about ``rows_per_range`` rows whenever the key tuples are distinct.
     """
     n = df.count() if n_rows is None else n_rows
-    n_ranges = max(1, min(max_ranges, math.ceil(n / max(1, rows_per_range))))
+    n_ranges = max(1, math.ceil(n / max(1, rows_per_range)))
     if n_ranges == 1:
         return df.withColumn(_RANGE, F.lit(0)), 1
-    target = 20 * n_ranges
-    fraction = min(1.0, 1.5 * target / n)
-    types = [df.schema[k].dataType.simpleString() for k in keys]
-    sample = [tuple(r) for r in df.select(*keys).sample(False, fraction, seed).limit(3 * target).collect()]
-    sample.sort()
-    step = len(sample) / n_ranges
-    bounds = sorted({sample[int(i * step)] for i in range(1, n_ranges) if int(i * step) < len(sample)})
-    expr = _bisect_expr(_key_struct(keys), bounds, types, 0, len(bounds))
-    return df.withColumn(_RANGE, expr.cast("int")), len(bounds) + 1
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(n_ranges, *keys).withColumn(_RANGE, F.spark_partition_id()).checkpoint(), n_ranges
 
 
 def ordered_prefix(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (),
                    sums: Mapping[str, Column] | None = None, rank_col: str = "rank",
-                   rows_per_range: int = 2_000_000, seed: int = 7, n_rows: int | None = None) -> DataFrame:
+                   rows_per_range: int = 2_000_000, n_rows: int | None = None, inclusive: bool = True) -> DataFrame:
     """Rank (1-based) and inclusive running sums in ``order_by`` order within each group.
 
     The keys ``partition_by + order_by`` must be non-NULL and should be
     distinct (add a unique tiebreak column); equal tuples get distinct ranks
     in an unspecified order. Equivalent to ``row_number`` and running ``sum``
     over ``Window.partitionBy(partition_by).orderBy(order_by)``. Pass
-    ``n_rows`` when the row count is already known to save a pass.
+    ``n_rows`` when the row count is already known to save a pass. Without
+    ``inclusive`` a row's sums are those of the rows before it (0 for none).
     """
     sums = dict(sums or {})
     keys = list(partition_by) + list(order_by)
     base = df.select("*", *[c.alias(f"_v_{name}") for name, c in sums.items()])
-    ranged, n_ranges = range_ids(base, keys, rows_per_range=rows_per_range, seed=seed, n_rows=n_rows)
+    ranged, n_ranges = range_ids(base, keys, rows_per_range=rows_per_range, n_rows=n_rows)
 
     local_w = (Window.partitionBy(_RANGE, *partition_by).orderBy(*order_by)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1))
     local = ranged.select(
         "*",
         F.row_number().over(Window.partitionBy(_RANGE, *partition_by).orderBy(*order_by)).alias("_local_rank"),
-        *[F.sum(f"_v_{name}").over(local_w).alias(f"_local_{name}") for name in sums],
+        *[(F.sum(f"_v_{name}").over(local_w) if inclusive else F.coalesce(F.sum(f"_v_{name}").over(local_w), F.lit(0)))
+          .alias(f"_local_{name}") for name in sums],
     )
     if n_ranges == 1:
         out = local.withColumn(rank_col, F.col("_local_rank").cast("long"))

@@ -1,4 +1,4 @@
-"""Joins, with broadcast only behind a checked size bound."""
+"""Joins; Spark broadcasts a side when its size in bytes allows it."""
 
 from __future__ import annotations
 
@@ -7,31 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when it provably has at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
 
-
-def bounded_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hints a broadcast when the row bound holds; otherwise leaves the choice to Spark.
-
-    Beyond the bound the join shuffles on its keys and adaptive execution
-    splits skewed partitions.
-    """
-    return F.broadcast(df) if bounded_rows(df, max_rows) else df
-
-
-def join_inner(left: DataFrame, right: DataFrame, on, small_right: bool = False) -> DataFrame:
-    return left.join(maybe_broadcast(right) if small_right else right, on, "inner")
+def join_inner(left: DataFrame, right: DataFrame, on) -> DataFrame:
+    return left.join(right, on, "inner")
 
 
 def enrich_left(facts: DataFrame, dim: DataFrame, on: Column | Sequence[str] | str) -> DataFrame:
     """Left join of facts to a dimension; unmatched facts stay with NULL attributes."""
-    return facts.join(maybe_broadcast(dim), on, "left")
+    return facts.join(dim, on, "left")
 
 
 def merge_outer(left: DataFrame, right: DataFrame, on: Sequence[str], suffixes=("_l", "_r")) -> DataFrame:
@@ -44,11 +27,11 @@ def merge_outer(left: DataFrame, right: DataFrame, on: Sequence[str], suffixes=(
 
 
 def keep_matching(df: DataFrame, keys: DataFrame, on) -> DataFrame:
-    return df.join(maybe_broadcast(keys), on, "left_semi")
+    return df.join(keys, on, "left_semi")
 
 
 def drop_matching(df: DataFrame, keys: DataFrame, on) -> DataFrame:
-    return df.join(maybe_broadcast(keys), on, "left_anti")
+    return df.join(keys, on, "left_anti")
 
 
 def lookup_flags(df: DataFrame, lookup: DataFrame, df_key: str, lookup_key: str, code_col: str,
@@ -60,6 +43,6 @@ def lookup_flags(df: DataFrame, lookup: DataFrame, df_key: str, lookup_key: str,
     """
     per_key = lookup.where(F.col(lookup_key).isNotNull()).groupBy(lookup_key).agg(
         *[F.max(F.col(code_col).isin(list(codes)).cast("int")).alias(name) for name, codes in rules.items()])
-    joined = df.join(maybe_broadcast(per_key), df[df_key] == per_key[lookup_key], "left")
+    joined = df.join(per_key, df[df_key] == per_key[lookup_key], "left")
     return joined.select(*[df[c] for c in df.columns],
                          *[F.coalesce(per_key[name], F.lit(0)).cast("int").alias(name) for name in rules])

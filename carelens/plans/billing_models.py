@@ -207,7 +207,7 @@ def dummy_standard_features(train: DataFrame, rows: list[DataFrame], out: str =
     stats = train.agg(*[F.avg(c).alias(f"m_{c}") for c in numerics],
                       *[F.stddev_pop(c).alias(f"s_{c}") for c in numerics]).first()
     cats = Pipeline(stages=[index_strings(CATEGORY_COLUMNS),
-                            one_hot([c + "_idx" for c in CATEGORY_COLUMNS], drop_last=False)]).fit(train)
+                            one_hot([c + "_idx" for c in CATEGORY_COLUMNS])]).fit(train)
     assembler = VectorAssembler(inputCols=[c + "_idx_vec" for c in CATEGORY_COLUMNS] + [f"z_{c}" for c in numerics],
                                 outputCol=out, handleInvalid="keep")
     result = []

@@ -18,16 +18,44 @@ def _java_split(s, sep):
     return parts if parts or s == "" else []
 
 
+def _result_fields(token):
+    """The six fields of an embedded recognition result, found one after the other, or None."""
+    marks = [("grammar", 'interpretation grammar="'), ("conf", '" confidence="'), ("inputMode", '"><input mode="'), ("utterance", '">'),
+             ("askQueConf", '</input><instance><AskCue confidence="'), ("askQueUtterance", '">'), (None, "</AskCue>")]
+    if not token.startswith("CNTNT="):
+        return None
+    found, rest, name = [], token, None
+    for following, mark in marks:
+        value, seen, rest = rest.partition(mark)
+        if not seen:
+            return None
+        if name:
+            found.append((name, value))
+        name = following
+    return found
+
+
+def test_any_grammar_name(spark):
+    # A made-up result token whose grammar doesn't name a session.
+    line = ('EVNT=SWIrslt|CNTNT=<result><interpretation grammar="builtin:yesno" confidence="81"><input mode="speech">yes</input>'
+            '<instance><AskCue confidence="80">yes</AskCue></instance>')
+    df = spark.createDataFrame([("/logs/linux07-b.log", 1, line)], "file_path string, line_no int, line string")
+    pairs = [tuple(p) for p in logs.parse_key_values(df).first().pairs]
+    assert pairs == [("server", "linux07"), ("EVNT", "SWIrslt"), ("grammar", "builtin:yesno"), ("conf", "81"), ("inputMode", "speech"),
+                     ("utterance", "yes"), ("askQueConf", "80"), ("askQueUtterance", "yes")]
+
+
 def _pairs(path, line):
     out = []
     for tok in [path] + line.split("|"):
-        m = re.fullmatch(logs.RESULT_PATTERN, tok)
-        if m:
-            new = [f"{k}={v}" for k, v in zip(logs.RESULT_KEYS, m.groups())]
-        elif re.fullmatch(logs.SERVER_PATTERN, tok):
-            new = ["server=" + re.fullmatch(logs.SERVER_PATTERN, tok).group(1)]
-        elif re.fullmatch(logs.GRAMMAR_URI_PATTERN, tok):
-            new = ["GURI=" + re.fullmatch(logs.GRAMMAR_URI_PATTERN, tok).group(1)]
+        server = re.findall(r"((?:linux|lcu)[0-9]+)-", tok)
+        fields = _result_fields(tok)
+        if fields:
+            new = [f"{k}={v}" for k, v in fields]
+        elif server:
+            new = ["server=" + server[-1]]
+        elif tok.startswith("GURI") and "#" in tok:
+            new = ["GURI=" + tok.rsplit("#", 1)[1]]
         else:
             new = [tok]
         for t in new:

@@ -2,11 +2,10 @@ from carelens.operators import chunking as ch
 
 
 def test_grammar_rules():
-    # Rules apply in order: the first rule already chunks the lone noun after a possessive.
-    assert ch.grammar_iob(["DT", "JJ", "NN", "VBD", "PRP$", "NN"]) == ["B-NP", "I-NP", "I-NP", "O", "O", "B-NP"]
+    assert ch.grammar_iob(["DT", "JJ", "NN", "VBD", "PRP$", "NN"]) == ["B-NP", "I-NP", "I-NP", "O", "B-NP", "I-NP"]
     assert ch.grammar_iob(["PRP$", "JJ", "VBZ"]) == ["O", "O", "O"]
-    assert ch.grammar_iob(["NNP", "NNP", "VBZ", "NN", "NN"]) == ["B-NP", "I-NP", "O", "B-NP", "B-NP"]
-    assert ch.grammar_iob(["JJ", "NNS"]) == ["O", "O"]
+    assert ch.grammar_iob(["NNP", "NNP", "VBZ", "NN", "NN"]) == ["B-NP", "I-NP", "O", "B-NP", "I-NP"]
+    assert ch.grammar_iob(["JJ", "NNS"]) == ["B-NP", "I-NP"]
 
 
 def test_light_stem_examples():

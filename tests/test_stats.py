@@ -31,3 +31,24 @@ def test_sources(spark, tmp_path):
     assert [r.line for r in got] == ["x", "y"] and got[0].file_path.endswith("a.txt")
     df = spark.createDataFrame([(1,), (2,)], "n int")
     assert run_sql(spark, "SELECT sum(n) AS s FROM nums", nums=df).first().s == 3
+
+
+def test_ranges_and_preceding_sums(spark):
+    from pyspark.sql import functions as F
+    from carelens.operators.flows import link_offsets
+    from carelens.operators.ranking import ordered_prefix
+    df = spark.range(1000).select((F.col("id") * 7 % 1000).alias("k"))
+    got = ordered_prefix(df, ["k"], sums={"s": F.col("k")}, rows_per_range=20).collect()
+    assert all(r["rank"] == r.k + 1 and r.s == r.k * (r.k + 1) // 2 for r in got) and len(got) == 1000
+    edges = spark.createDataFrame([(1, "a", "x", 1.0), (1, "a", "y", 1e17), (1, "a", "z", 1.0)],
+                                  "graph_id long, source string, target string, value double")
+    assert {r.target: r.source_offset for r in link_offsets(edges).collect()} == {"x": 0.0, "y": 1.0, "z": 1e17}
+
+
+def test_one_slot_less_than_levels(spark):
+    from pyspark.ml import Pipeline
+    from carelens.operators.features import FrequentLevelIndexer, one_hot
+    rows = spark.createDataFrame([("a",), ("a",), ("a",), ("b",), ("b",), ("c",)], "c string")
+    model = Pipeline(stages=[FrequentLevelIndexer(["c"]), one_hot(["c_idx"])]).fit(rows)
+    new = spark.createDataFrame([("a",), ("b",), ("c",), ("unseen",)], "c string")
+    assert [r.c_idx_vec.toArray().tolist() for r in model.transform(new).collect()] == [[1, 0], [0, 1], [0, 0], [0, 0]]
