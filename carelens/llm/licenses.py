@@ -50,7 +50,7 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns for each matching line its best licence (ties: the alphabetically
     first): the id column, ``line_no`` (from 1), ``license``, ``dice`` and
     ``line``. NULL texts, and lines and notices of fewer than two words, match
-    nothing; repeated rows each count, under one id as one document.
+    nothing; equal lines at the same place of rows with one id count once.
     """
     spark = docs.sparkSession
     if templates is None:
@@ -69,7 +69,7 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = (lines.select("id", "at", "line", "n_line", F.explode(_bigrams(F.col("words"))).alias("bigram"))
               .join(F.broadcast(known), "bigram")
               .where((F.col("n_line") <= F.col("n_notice") * reach) & (F.col("n_notice") <= F.col("n_line") * reach))
-              .groupBy("id", "at", "line", "n_line", "n_notice", "license", "notice").agg(F.count("*").alias("n")))
+              .groupBy("id", "at", "line", "n_line", "n_notice", "license", "notice").agg(F.count_distinct("bigram").alias("n")))
     dice = 2 * F.col("n") / (F.col("n_line") + F.col("n_notice"))
     return (shared.withColumn("dice", dice).where(F.col("dice") >= threshold)
             .groupBy("id", "at", "line").agg(F.min(F.struct((-F.col("dice")).alias("d"), "license")).alias("best"))
