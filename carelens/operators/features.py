@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.base import Transformer as PipelineStage
 from pyspark.ml.feature import (Bucketizer, OneHotEncoder, PCA, StandardScaler, StringIndexer, StringIndexerModel,
                                 VectorAssembler, VectorIndexer)
@@ -40,11 +40,11 @@ class FrequentLevelIndexer(Estimator):
         super().__init__()
         self.cols = list(cols)
 
-    def _fit(self, dataset: DataFrame) -> StringIndexerModel:
-        levels = [list(labels) for labels in index_strings(self.cols).fit(dataset).labelsArray]
-        return StringIndexerModel.from_arrays_of_labels(
-            [labels[:-1] or labels for labels in levels], inputCols=self.cols,
-            outputCols=[c + "_idx" for c in self.cols], handleInvalid="keep")
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        levels = index_strings(self.cols).fit(dataset).labelsArray
+        return PipelineModel([
+            StringIndexerModel.from_labels(list(labels[:-1] or labels), inputCol=c, outputCol=c + "_idx", handleInvalid="keep")
+            for c, labels in zip(self.cols, levels)])
 
 
 def one_hot(cols: Sequence[str], suffix: str = "_vec", invalid: str = "error") -> OneHotEncoder:

@@ -116,7 +116,7 @@ def billing_batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def export_tables(spark: SparkSession, model: PipelineModel, frame: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(terms, levels): term, coefficient, scale for every model slot plus the intercept,
-    and the fitted category levels as (column, level, index)."""
+    and the category levels that have a slot as (column, level, index)."""
     indexer = model.stages[0]
     scaler = model.stages[-2]
     lr = model.stages[-1]
@@ -129,7 +129,7 @@ def export_tables(spark: SparkSession, model: PipelineModel, frame: DataFrame) -
         rows.append((name, float(w) if s > 0 else 0.0, float(s) if s > 0 else 1.0))
     terms = spark.createDataFrame(rows, "term string, coefficient double, scale double")
     levels = spark.createDataFrame(
-        [(c, lab, i) for c, labs in zip(CATEGORY_COLUMNS, indexer.labelsArray) for i, lab in enumerate(labs)],
+        [(c, lab, i) for c, one in zip(CATEGORY_COLUMNS, indexer.stages) for i, lab in enumerate(one.labelsArray[0])],
         "column string, level string, index int")
     return terms, levels
 

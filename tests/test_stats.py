@@ -48,7 +48,8 @@ def test_ranges_and_preceding_sums(spark):
 def test_one_slot_less_than_levels(spark):
     from pyspark.ml import Pipeline
     from carelens.operators.features import FrequentLevelIndexer, one_hot
-    rows = spark.createDataFrame([("a",), ("a",), ("a",), ("b",), ("b",), ("c",)], "c string")
-    model = Pipeline(stages=[FrequentLevelIndexer(["c"]), one_hot(["c_idx"])]).fit(rows)
-    new = spark.createDataFrame([("a",), ("b",), ("c",), ("unseen",)], "c string")
+    rows = spark.createDataFrame([("a", "x"), ("a", "x"), ("a", "y"), ("b", "x"), ("b", "y"), ("c", "x")], "c string, d string")
+    model = Pipeline(stages=[FrequentLevelIndexer(["c", "d"]), one_hot(["c_idx", "d_idx"])]).fit(rows)
+    new = spark.createDataFrame([("a", "x"), ("b", "y"), ("c", "x"), ("unseen", "x")], "c string, d string")
+    assert [r.d_idx_vec.toArray().tolist() for r in model.transform(new).collect()] == [[1], [0], [1], [1]]
     assert [r.c_idx_vec.toArray().tolist() for r in model.transform(new).collect()] == [[1, 0], [0, 1], [0, 0], [0, 0]]
