@@ -18,7 +18,9 @@ from carelens.llm.storage import keep
 LEXICON_WORDS = 64
 NEAR_WORDS = 5
 #: Share of the best word's gain that any other word of the lexicon must reach.
-LEAST_GAIN = 0.25
+LEAST_GAIN = 0.08
+#: Bytes of the word starts that are learned beside whole words, for inflected forms.
+START_BYTES = (4, 5, 6)
 
 #: Words that address a reader directly.
 SECOND_PERSON = "you your yours yourself tu te toi ton vous votre vos du dich dir dein deine ihr euch usted ustedes tú ti".split()
@@ -38,28 +40,31 @@ _LOUD[list(b"!?#*%&$^~")] = True
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and text of every word, digits and signs read as the letters they resemble; and whether it has any."""
+    """Hashes of every word and its starts, its text, and whether it has digits or signs; these are read as letters they resemble."""
     starts, ends = textscan.runs(_LETTER[data] | _SIGN[data], offsets)
     letters = np.append(0, np.cumsum(_LETTER[data]))
     kept = letters[ends] > letters[starts]
     starts, ends = starts[kept], ends[kept]
-    hashes = textscan.span_hash(textscan.prefix_hash(_CODES[data]), starts, ends)
-    return hashes, np.searchsorted(offsets, starts, side="right") - 1, letters[ends] - letters[starts] < ends - starts
+    sums = textscan.prefix_hash(_CODES[data])
+    forms = [textscan.span_hash(sums, starts, ends)]
+    forms += [textscan.span_hash(sums, starts, np.minimum(starts + n, ends)) ^ np.uint64(n) for n in START_BYTES]
+    return np.stack(forms), np.searchsorted(offsets, starts, side="right") - 1, letters[ends] - letters[starts] < ends - starts
 
 
 def _second_person() -> np.ndarray:
     text = [w.encode() for w in SECOND_PERSON]
     data = np.frombuffer(b"".join(text), dtype=np.uint8)
-    return np.sort(_words(data, np.cumsum([0] + [len(t) for t in text]))[0])
+    return np.sort(_words(data, np.cumsum([0] + [len(t) for t in text]))[0][0])
 
 
 def text_features(data: np.ndarray, offsets: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
     """One row of dense features for each text; all are 0 for an empty one."""
     n = len(offsets) - 1
-    words, text, mixed = _words(data, offsets)
+    forms, text, mixed = _words(data, offsets)
+    words = forms[0]
     count = lambda of, w=None: np.bincount(of, weights=w, minlength=n).astype(np.float64)
     n_words, n_bytes = np.maximum(count(text), 1), np.maximum(np.diff(offsets), 1)
-    rude, you = np.isin(words, lexicon), np.isin(words, _second_person())
+    rude, you = np.isin(forms, lexicon).any(axis=0), np.isin(words, _second_person())
     at, yours = np.flatnonzero(rude), np.flatnonzero(you)
     near = np.zeros(len(at), dtype=bool)
     if len(yours) and len(at):
@@ -77,7 +82,8 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         toxic = batch.column(1).to_numpy()
         for row, data, offsets in textscan.text_chunks(batch.column(0)):
-            words, text, _ = _words(data, offsets)
+            forms, text, _ = _words(data, offsets)
+            words, text = forms.ravel(), np.tile(text, len(forms))
             if len(words):
                 order = np.lexsort((text, words))
                 words, text = words[order], text[order]
@@ -126,7 +132,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     words = rows.mapInArrow(_word_counts, "word long, toxic long, n long").groupBy("word").agg(F.sum("toxic").alias("a"), F.sum("n").alias("n"))
     rude, clean = (F.col("a") + 1) / (toxic + 2), (F.col("n") - F.col("a") + 1) / (n - toxic + 2)
     gain = (rude - clean) * F.log(rude / clean)
-    best = words.where((F.col("a") >= 3) & (rude > clean)).select("word", gain.alias("gain")).orderBy(F.desc("gain"), "word").limit(LEXICON_WORDS).collect()
+    best = words.where((F.col("a") >= 5) & (rude > clean)).select("word", gain.alias("gain")).orderBy(F.desc("gain"), "word").limit(LEXICON_WORDS).collect()
     lexicon = np.array([r["word"] for r in best if r["gain"] >= LEAST_GAIN * best[0]["gain"]], dtype=np.int64).view(np.uint64)
 
     known = keep(_features(rows.withColumn("key", F.struct("toxic", (F.pmod(F.xxhash64("text"), F.lit(3)) == 0).alias("held"))), "key", "text", lexicon)
