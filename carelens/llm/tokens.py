@@ -92,24 +92,24 @@ class BytePairEncoder:
             return np.zeros(0, dtype=np.uint32), np.zeros(len(offsets), dtype=np.int64)
         ends = np.append(starts[1:], len(points))
         hashes = textscan.span_hash(textscan.prefix_hash(_character_tables()[1][points]), starts, ends)
-        different, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         if self.used > TABLE_IDS:
             self.hashes[:], self.used = 0, 0
-        slots = different >> np.uint64(64 - TABLE_BITS)
+        slots = hashes >> np.uint64(64 - TABLE_BITS)
         begins, sizes = self.begins[slots], self.sizes[slots]
-        new = np.flatnonzero(self.hashes[slots] != different)
-        if len(new):
-            encode = self.words.encode_ordinary
-            found = [encode(text[a:b]) for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-            sizes[new] = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-            stops = self.used + np.cumsum(sizes[new])
-            begins[new] = stops - sizes[new]
+        missing = np.flatnonzero(self.hashes[slots] != hashes)
+        if len(missing):
+            new, first, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            encode, first = self.words.encode_ordinary, missing[first]
+            found = [encode(text[a:b]) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+            counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+            stops = self.used + np.cumsum(counts)
             while len(self.ids) < stops[-1]:
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
             self.ids[self.used:stops[-1]] = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(stops[-1] - self.used))
             self.used = int(stops[-1])
-            self.hashes[slots[new]], self.begins[slots[new]], self.sizes[slots[new]] = different[new], begins[new], sizes[new]
-        begins, sizes = begins[which], sizes[which]
+            begins[missing], sizes[missing] = (stops - counts)[which], counts[which]
+            places = slots[first]
+            self.hashes[places], self.begins[places], self.sizes[places] = new, stops - counts, counts
         total = np.concatenate([[0], np.cumsum(sizes)])
         return self.ids[textscan.gather_ranges(begins, sizes)], total[np.searchsorted(starts, at)]
 
