@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carelens.operators import logs
 from carelens.session import scratch_path
-from carelens.sources.tables import read_table
+from carelens.sources.tables import append_dated, read_table
 
 EVENT_COLUMN_NAMES = [c for c, _ in logs.EVENT_COLUMNS]
 
@@ -55,12 +55,8 @@ def daily_load(spark: SparkSession, data_dir: str, run_date: int, out_dir: str,
     ``rejects_dir/yyyymmdd=<run_date>``. Returns the loaded partition.
     """
     events, rejects = logs.speech_events(lines(spark, data_dir))
-    dated = events.select(*EVENT_COLUMN_NAMES).withColumn("yyyymmdd", F.lit(int(run_date)))
-    for df, path in ((dated, out_dir), (rejects.withColumn("yyyymmdd", F.lit(int(run_date))), rejects_dir)):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("yyyymmdd").parquet(path))
-    loaded = spark.read.parquet(out_dir).where(F.col("yyyymmdd") == int(run_date))
-    return loaded.select(*EVENT_COLUMN_NAMES, F.col("yyyymmdd").cast("int"))
+    append_dated(rejects, rejects_dir, run_date)
+    return append_dated(events.select(*EVENT_COLUMN_NAMES), out_dir, run_date)
 
 
 def asr_log_daily_load(spark: SparkSession, data_dir: str, run_date: int | None = None,
@@ -77,7 +73,7 @@ def events_per_server_day(loaded: DataFrame) -> DataFrame:
 
 
 def asr_events_per_server_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events_per_server_day(asr_log_daily_load(spark, data_dir))
+    return events_per_server_day(_events(spark, data_dir))
 
 
 # Reference SQL (DuckDB over the raw tables).
@@ -91,5 +87,5 @@ def asr_log_stream_load(spark: SparkSession, data_dir: str, out_dir: str | None
     """Streams the log table into the event table (load_date = day the batch ran)."""
     from carelens.streaming.asr_stream import run_load
     base = scratch_path(spark, "asr-stream")
-    return run_load(spark, data_dir, out_dir or f"{base}/events", rejects_dir or f"{base}/rejects",
-                    checkpoint_dir or f"{base}/checkpoints", file_glob="speech_log_lines*.parquet")
+    return run_load(spark, f"{data_dir.rstrip('/')}/speech_log_lines*.parquet", out_dir or f"{base}/events",
+                    rejects_dir or f"{base}/rejects", checkpoint_dir or f"{base}/checkpoints")

@@ -147,22 +147,21 @@ def call_train_test_split(spark: SparkSession, data_dir: str, weights=(0.8, 0.2)
     return split_rows(df, list(weights), "call_id", seed, ["train", "test"])
 
 
-def score_from_table(frame: DataFrame, coefficients: DataFrame, key: str = "call_id",
-                     max_terms: int = 100_000) -> DataFrame:
+def score_from_table(frame: DataFrame, coefficients: DataFrame, key: str = "call_id") -> DataFrame:
     """Logistic score from a (feature, coefficient) table; 'intercept' is the constant term.
 
-    The table is bounded by the model width and is applied as literals, so
-    scoring is one projection. A feature missing from the frame is an error.
+    A feature missing from the frame is an error. The others are at most as
+    many as the frame's columns and are applied as literals, so scoring is one
+    projection; repeated features add up.
     """
-    terms = coefficients.limit(max_terms + 1).collect()
-    if len(terms) > max_terms:
-        raise ValueError("coefficient table too large")
+    unknown = coefficients.where(~F.col("feature").isin("intercept", *frame.columns)).first()
+    if unknown:
+        raise ValueError(f"feature {unknown['feature']!r} is not a column of the frame")
+    terms = coefficients.groupBy("feature").agg(F.sum("coefficient").alias("coefficient")).orderBy("feature").collect()
     margin = F.lit(0.0)
     for t in terms:
         if t["feature"] == "intercept":
             margin = margin + F.lit(float(t["coefficient"]))
-        elif t["feature"] not in frame.columns:
-            raise ValueError(f"feature {t['feature']!r} is not a column of the frame")
         else:
             margin = margin + F.lit(float(t["coefficient"])) * F.col(t["feature"])
     return frame.select(key, logistic(margin).alias("score"))

@@ -5,14 +5,18 @@ for the toggle settings a fitted model scores highest."""
 from __future__ import annotations
 
 import itertools
+import math
+import operator
 
 import numpy as np
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators import calls as cl
 from carelens.operators import evaluation as ev
+from carelens.operators.genetic import Gene, evolve
 from carelens.operators.kernels import fit_l1_hinge, fit_linear_svm, fit_nystroem, margin, platt_probability, platt_scaling
 from carelens.operators.network import fit_tanh_network, network_output
 from carelens.operators.models import sized
@@ -24,21 +28,22 @@ POLY_C = 10 ** 1.21
 POLY_GAMMA = 10 ** -1.71
 
 
-def model_table(spark: SparkSession, data_dir: str, max_levels: int = 100_000):
+def model_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[tuple[str, str]]]:
     """Calls with label tier1 and a feature vector: sales_flag then one 0/1 slot per toggle level.
 
+    The vectors are sparse, so their size follows a call's own toggles.
     Returns the table and the level list (key, value) in slot order.
     """
     calls = call_features(spark, data_dir)
-    rows = cl.toggle_levels(calls).limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError("too many toggle levels")
-    levels = sorted((r.key, r.value) for r in rows)
-    flags = [F.coalesce((F.try_element_at("toggles", F.lit(k)) == F.lit(v)).cast("double"), F.lit(0.0))
-             for k, v in levels]
-    feats = array_to_vector(F.array(F.col("sales_flag").cast("double"), *flags))
-    table = calls.select("call_id", "tier1", F.col("tier1").cast("double").alias("label"), feats.alias("features"))
-    return sized(table), levels
+    levels = sorted((r.key, r.value) for r in cl.toggle_levels(calls).collect())
+    name = F.transform(F.map_entries("toggles"), lambda t: F.concat_ws("\x00", t["key"], t["value"]))
+    table = calls.select("call_id", "tier1", F.col("tier1").cast("double").alias("label"), "sales_flag", name.alias("names"))
+    parts = ["sales_flag"]
+    if levels:
+        flags = CountVectorizerModel.from_vocabulary(["\x00".join(level) for level in levels], "names", "flags", binary=True)
+        table, parts = flags.transform(table), ["sales_flag", "flags"]
+    table = VectorAssembler(inputCols=parts, outputCol="features").transform(table)
+    return sized(table.select("call_id", "tier1", "label", "features")), levels
 
 
 def _split(df: DataFrame, weights, seed: int, names=("train", "test")):
@@ -103,37 +108,48 @@ def call_tier1_kernel_svm_calibrated(spark: SparkSession, data_dir: str, seed: i
     return scored.select("call_id", "tier1", "margin", platt_probability(platt, "margin").alias("probability"))
 
 
-def call_toggle_optimizer(spark: SparkSession, data_dir: str, seed: int = 42, max_enumerated: int = 2 ** 20) -> DataFrame:
+def call_toggle_optimizer(spark: SparkSession, data_dir: str, seed: int = 42, max_enumerated: int = 2 ** 20,
+                          population: int = 1000, generations: int = 150) -> DataFrame:
     """The toggle settings with the highest predicted tier-one probability, against the modal settings.
 
     Every candidate gives each toggle key one of its seen values (sales_flag
-    0). Candidates are enumerated as a distributed range and scored by the
-    calibrated model fitted on all calls.
+    0) and is scored by the calibrated model fitted on all calls. Up to
+    ``max_enumerated`` candidates are all scored, as a distributed range;
+    beyond that a genetic search scores a population per generation.
     """
     table, levels = model_table(spark, data_dir)
     ny, svm, platt = fit_calibrated_poly_svm(table, seed)
-    keys = sorted({k for k, _ in levels})
-    values = {k: sorted(v for kk, v in levels if kk == k) for k in keys}
-    total = int(np.prod([len(values[k]) for k in keys])) if keys else 1
-    if total > max_enumerated:
-        raise ValueError(f"{total} candidate settings exceed the enumeration limit {max_enumerated}")
+    values: dict[str, list[str]] = {}
+    for k, v in levels:
+        values.setdefault(k, []).append(v)
+    sizes = [len(v) for v in values.values()]
     modes = {r.toggle_key: r.mode_value for r in cl.toggle_modes(cl.merge_calls(
         cl.records_with_outcomes(*_inputs(spark, data_dir)))).collect()}
-
-    radix = [len(values[k]) for k in keys]
-    place = list(itertools.accumulate([1] + radix[:-1], lambda a, b: a * b))
-    idx = F.col("id")
-    choice = {k: (F.floor(idx / place[i]) % radix[i]).cast("int") for i, k in enumerate(keys)}
-    slots = [F.lit(0.0)] + [(choice[k] == values[k].index(v)).cast("double") for k, v in levels]
-    cand = spark.range(total).select("id", array_to_vector(F.array(*slots)).alias("features"))
-    modal_id = sum(values[k].index(modes[k]) * place[i] for i, k in enumerate(keys) if modes.get(k) in values[k])
-    scored = margin(svm, ny.transform(cand)).select("id", platt_probability(platt, "margin").alias("p"))
-    best = scored.orderBy(F.desc("p"), "id").first()
-    modal_p = scored.where(F.col("id") == modal_id).first().p
-    rows = []
-    for i, k in enumerate(keys):
-        best_v = values[k][(best.id // place[i]) % radix[i]]
-        rows.append((k, best_v, modes.get(k), float(best.p), float(modal_p)))
+    modal = tuple(v.index(modes[k]) for k, v in values.items())
+
+    def probabilities(candidates: DataFrame) -> DataFrame:
+        """Adds ``p`` to rows of ``picks``: the index of the value of each key."""
+        slots = [(F.col("picks")[i] == n).cast("double") for i, size in enumerate(sizes) for n in range(size)]
+        rows = candidates.select("id", "picks", array_to_vector(F.array(F.lit(0.0), *slots)).alias("features"))
+        return margin(svm, ny.transform(rows)).select("id", "picks", platt_probability(platt, "margin").alias("p"))
+
+    def score(batch: list[tuple]) -> list[tuple]:
+        rows = [(i, [int(g) for g in genes]) for i, genes in enumerate(batch)]
+        scored = probabilities(spark.createDataFrame(rows, "id long, picks array<int>")).select("id", "p").collect()
+        return [(r.p,) for r in sorted(scored, key=lambda r: r.id)]
+
+    modal_p = score([modal])[0][0]
+    if math.prod(sizes) <= max_enumerated:
+        place = itertools.accumulate([1, *sizes[:-1]], operator.mul)
+        picks = F.array(*[(F.floor(F.col("id") / p) % n).cast("int") for p, n in zip(place, sizes)]).cast("array<int>")
+        top = probabilities(spark.range(math.prod(sizes)).select("id", picks.alias("picks"))).orderBy(F.desc("p"), "id").first()
+        best, best_p = top.picks, top.p
+    else:
+        space = [Gene(k, 0, n - 1, True) for k, n in zip(values, sizes)]
+        best, (best_p,) = evolve(space, score, population, generations, seed=seed)[2]
+        if modal_p > best_p:
+            best, best_p = modal, modal_p
+    rows = [(k, v[int(i)], modes[k], float(best_p), float(modal_p)) for (k, v), i in zip(values.items(), best)]
     return spark.createDataFrame(rows, "toggle_key string, best_value string, modal_value string, "
                                        "best_probability double, modal_probability double")
 

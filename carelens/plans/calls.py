@@ -37,22 +37,28 @@ def call_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.tier_one(calls_merged(spark, data_dir))
 
 
-def feature_table(features: DataFrame, max_levels: int = 100_000) -> DataFrame:
+def feature_table(features: DataFrame) -> DataFrame:
     """Wide model table: tier1, sales_flag and one 0/1 column per toggle level.
 
-    Call id and outcome flags are not features and are left out.
+    Call id and outcome flags are not features and are left out. Columns are
+    named key_value; where names differ at most in case, the later ones get a
+    number.
     """
-    levels = cl.toggle_levels(features).limit(max_levels + 1).collect()
-    if len(levels) > max_levels:
-        raise ValueError(f"more than {max_levels} toggle levels")
-    cols = [F.coalesce((F.try_element_at("toggles", F.lit(r.key)) == F.lit(r.value)).cast("int"), F.lit(0)).alias(r.dummy)
-            for r in sorted(levels, key=lambda r: r.dummy)]
+    cols, used = [], {"tier1", "sales_flag"}
+    for r in sorted(cl.toggle_levels(features).collect(), key=lambda r: (r.dummy, r.key)):
+        name, n = r.dummy, 1
+        while name.lower() in used:
+            n += 1
+            name = f"{r.dummy}_{n}"
+        used.add(name.lower())
+        cols.append(F.coalesce((F.try_element_at("toggles", F.lit(r.key)) == F.lit(r.value)).cast("int"), F.lit(0)).alias(name))
     return features.select("tier1", "sales_flag", *cols)
 
 
 def call_archive_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labelled calls; the wide feature table is saved as Parquet."""
-    features = call_features(spark, data_dir)
+    merged = write_parquet(call_features(spark, data_dir), scratch_path(spark, "calls"))
+    features = spark.read.parquet(merged)
     write_parquet(feature_table(features), out_dir or scratch_path(spark, "call-features"), mode="overwrite")
     return features
 
@@ -157,5 +163,5 @@ def call_archive_stream_merge(spark: SparkSession, data_dir: str, out_dir: str |
     """Streams the member table into per-call flags and latest toggles."""
     from carelens.streaming.call_stream import run_merge
     base = scratch_path(spark, "call-stream")
-    return run_merge(spark, data_dir, node_codes(spark, data_dir), out_dir or f"{base}/out",
-                     checkpoint_dir or f"{base}/checkpoints", file_glob="call_archive_members*.parquet")
+    return run_merge(spark, f"{data_dir.rstrip('/')}/call_archive_members*.parquet", node_codes(spark, data_dir),
+                     out_dir or f"{base}/merged", checkpoint_dir or f"{base}/checkpoints")

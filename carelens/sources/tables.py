@@ -42,12 +42,12 @@ def write_lines(df: DataFrame, path: str, cols: list[str], sep: str = ",",
 
 
 def append_dated(df: DataFrame, path: str, run_date: int, partition_col: str = "yyyymmdd") -> DataFrame:
-    """Adds the integer load date and writes it under ``<path>/<partition_col>=<run_date>``.
+    """Writes a table under ``<path>/<partition_col>=<run_date>`` and returns it with its integer load date.
 
-    Only that date's partition is replaced, so a rerun of the same day does not
-    duplicate rows and other days stay untouched.
+    Only that date's folder is replaced, also when there are no rows, so a
+    rerun of the same day leaves none of its earlier rows and other days stay
+    untouched.
     """
-    dated = df.withColumn(partition_col, F.lit(int(run_date)).cast("int"))
-    (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-    return dated
+    folder = f"{path.rstrip('/')}/{partition_col}={int(run_date)}"
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).withColumn(partition_col, F.lit(int(run_date)))

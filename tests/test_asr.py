@@ -154,6 +154,20 @@ def test_daily_load_is_idempotent(spark, sf01, tmp_path):
     assert per_day.agg({"n": "sum"}).first()[0] == first
 
 
+def test_rerun_without_events_clears_the_day(spark, tmp_path):
+    # A made-up log without any recognizer event.
+    quiet, out, rej = tmp_path / "quiet", str(tmp_path / "events"), str(tmp_path / "rejects")
+    schema = "file_path string, line_no int, line string"
+    spark.createDataFrame([("f", 1, "nothing")], schema).write.parquet(str(quiet / "speech_log_lines.parquet"))
+    assert asr.daily_load(spark, str(quiet), 20260101, out, rej).count() == 0
+    spark.createDataFrame([("f", 1, "EVNT=SWIrcnd")], schema).write.mode("overwrite").parquet(str(quiet / "speech_log_lines.parquet"))
+    asr.daily_load(spark, str(quiet), 20260101, out, rej)
+    assert spark.read.parquet(rej).count() == 1
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(str(quiet / "speech_log_lines.parquet"))
+    asr.daily_load(spark, str(quiet), 20260101, out, rej)
+    assert spark.read.parquet(rej).count() == 0
+
+
 def _land(df, staging, landing, name):
     import glob
     import shutil

@@ -60,3 +60,28 @@ def test_stream_merge_equals_batch_out_of_order(spark, sf01, tmp_path):
     got = run_merge(spark, str(landing), calls.node_codes(spark, sf01), out, ckpt, file_glob="*.parquet",
                     max_files_per_trigger=1)
     assert_same(got, calls.calls_merged(spark, sf01).toPandas())
+
+
+def test_levels_that_differ_in_case_keep_their_own_columns(spark):
+    rows = [("c1", 1, 0, {"k": "ON"}), ("c2", 0, 0, {"k": "On"}), ("c3", 0, 1, {})]
+    features = spark.createDataFrame(rows, "call_id string, tier1 int, sales_flag int, toggles map<string,string>")
+    table = calls.feature_table(features)
+    assert table.columns == ["tier1", "sales_flag", "k_ON", "k_On_2"]
+    assert sorted(map(tuple, table.collect())) == [(0, 0, 0, 1), (0, 1, 0, 0), (1, 0, 1, 0)]
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
+    for name in ("call_archive_members", "node_codes"):
+        calls.read_table(spark, sf001, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert_same(calls.call_archive_stream_merge(spark, str(tmp_path)), calls.calls_merged(spark, sf001).toPandas())
+
+
+def test_toggle_optimizer_enumerates_or_searches(spark, sf001):
+    from carelens.plans.call_models import call_toggle_optimizer
+    every = call_toggle_optimizer(spark, sf001).collect()
+    some = call_toggle_optimizer(spark, sf001, max_enumerated=0, population=20, generations=2).collect()
+    modes = {r.toggle_key: r.mode_value for r in calls.call_toggle_modes(spark, sf001).collect()}
+    for rows in (every, some):
+        assert {r.toggle_key: r.modal_value for r in rows} == modes
+        assert all(1 >= r.best_probability >= r.modal_probability >= 0 for r in rows)
+    assert every[0].best_probability >= some[0].best_probability - 1e-9
