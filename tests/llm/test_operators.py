@@ -41,6 +41,22 @@ def test_license_notices(spark, docs):
     assert [tuple(r)[:4] for r in licenses.license_notices(docs).collect()] == [(10, 1, "MIT", 1.0)]
 
 
+def test_license_texts_across_lines_and_inside_text(spark):
+    # Invented surroundings of real licence texts.
+    read = lambda name: (licenses.TEXTS / f"{name}.txt").read_text()
+    gpl = dict(licenses.NOTICES)["GPL-3.0-or-later"]
+    prose = " ".join(f"word{i}" for i in range(300))
+    rows = [(1, "Copyright 2020 Somebody\n\n" + read("MIT")), (2, f"{prose}\n{read('BSD-3-Clause')}\n{prose}"), (3, read("BSD-2-Clause")),
+            (4, f"{prose} {' '.join(gpl.split())} {prose}"), (5, f"{prose}\nReleased under\nthe MIT\nLicense.\n{prose}"), (6, read("GPL-3.0-only")),
+            (7, f"{prose} Released under the MIT License. Licensed under CC BY 4.0. {prose}"), (8, prose), (9, "Released under the MIT")]
+    found = {}
+    for r in licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found.setdefault(r.doc_id, []).append((r.license, r.line_no))
+    assert {i: sorted(f) for i, f in found.items()} == {
+        1: [("MIT", 3)], 2: [("BSD-3-Clause", 2)], 3: [("BSD-2-Clause", 1)], 4: [("GPL-3.0-or-later", 1)], 5: [("MIT", 2)],
+        6: [("GPL-3.0-only", 1), ("GPL-3.0-or-later", 637)], 7: [("CC-BY-4.0", 1), ("MIT", 1)], 9: [("MIT", 1)]}
+
+
 def test_text_to_pieces_tokens_and_rows(spark, docs):
     folder = os.environ["TOKENIZER_DIR"]
     model, vocabulary = os.path.join(folder, "piece_bpe_32k.model"), os.path.join(folder, "byte_bpe_50k.json")
