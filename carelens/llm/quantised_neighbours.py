@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,24 +38,39 @@ def fit_quantiser(sample: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     return centres, [_centres(part, CODES) for part in np.array_split(residuals, min(PARTS, sample.shape[1]), axis=1)]
 
 
+def _no_quantiser(width: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """One list and one code at the origin, for lengths too rare to be in the sample: all their vectors are compared exactly."""
+    return np.zeros((1, width)), [np.zeros((1, width))]
+
+
 def _unit(column: pa.Array) -> np.ndarray:
     values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
     values = values / np.abs(values).max(axis=1, keepdims=True)
     return values / np.sqrt((values ** 2).sum(axis=1, keepdims=True))
 
 
-def _probes(centres: np.ndarray, radius: float):
+def _by_width(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of each vector length."""
+    widths = batch.column(4).to_numpy()
+    order = np.argsort(widths, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(widths[order])) + 1):
+        if len(rows):
+            yield batch if len(rows) == len(batch) else batch.take(pa.array(rows))
+
+
+def _probes(quantisers: dict[int, tuple[np.ndarray, list[np.ndarray]]], radius: float):
     """Deals every vector to its own list, and as a query to each list that can hold a neighbour.
 
     A neighbour in another list lies beyond the plane halfway between both
     centres, so lists whose plane is further away than the radius are left out.
     """
-    between = np.sqrt(((centres[:, None] - centres) ** 2).sum(axis=2))
+    between_all = {width: np.sqrt(((centres[:, None] - centres) ** 2).sum(axis=2)) for width, (centres, _) in quantisers.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in (part for whole in batches for part in _by_width(whole)):
+            width = batch.column(4)[0].as_py()
+            centres = quantisers.get(width, _no_quantiser(width))[0]
+            between = between_all.get(width, np.zeros((1, 1)))
             x = _unit(batch.column(3))
             far = (centres ** 2).sum(axis=1) - 2 * x @ centres.T
             own = far.argmin(axis=1)
@@ -62,7 +78,7 @@ def _probes(centres: np.ndarray, radius: float):
             row, near = np.nonzero(margin <= radius + 1e-9)
             yield pa.RecordBatch.from_arrays(
                 [c.take(pa.array(row)) for c in batch.columns] + [pa.array(near.astype(np.int32)), pa.array(near == own[row])],
-                names=["id", "label", "n", "embedding", "list", "listed"])
+                names=["id", "label", "n", "embedding", "width", "list", "listed"])
     return run
 
 
@@ -79,7 +95,7 @@ def _forest(links: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> list[tu
     return edges
 
 
-def _search(centres: np.ndarray, books: list[np.ndarray], cosine: float):
+def _search(quantisers: dict[int, tuple[np.ndarray, list[np.ndarray]]], cosine: float):
     radius = math.sqrt(2 - 2 * cosine)
 
     def run(group: pa.Table) -> pa.Table:
@@ -90,6 +106,7 @@ def _search(centres: np.ndarray, books: list[np.ndarray], cosine: float):
         queries = np.flatnonzero(group["query"].to_numpy(zero_copy_only=False))
         out: list[tuple[int, int, int]] = []
         if len(base) and len(queries):
+            centres, books = quantisers.get(x.shape[1], _no_quantiser(x.shape[1]))
             centre = centres[group["list"][0].as_py()]
             stored, error, at, codes = x[base] - centre, np.zeros(len(base)), 0, []
             for book in books:
@@ -134,38 +151,34 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, id_col: str
     Returns one row per input row: the id column, ``n_links`` (other rows
     linked directly), ``component_id`` (smallest id reachable) and ``kept``.
     Vectors that are NULL, empty or zero, hold NULL or non-finite components
-    or have no label or id, link with nothing; so do vectors whose length
-    isn't the most frequent one. Repeated rows count as linked rows.
+    or have no label or id, link with nothing. Vectors of different lengths
+    never link, and each length has a quantiser of its own. Repeated rows count as linked rows.
     """
     values = F.col("embedding")
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"),
                           F.col(vector_col).cast("array<double>").alias("embedding"))
     usable = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & F.exists(values, lambda v: v != 0)
                         & F.forall(values, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != math.inf)))
-    common = usable.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if common is None:
-        return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
-    classes = keep(usable.where(F.size("embedding") == common["width"]).groupBy("label", "embedding")
-                   .agg(F.min("id").alias("id"), F.count("*").alias("n")).select("id", "label", "n", "embedding"), "classes")
-    share = min(1.0, SAMPLE_ROWS / classes.count())
-    sample = classes.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000).select("embedding").toArrow()["embedding"].combine_chunks()
-    if not len(sample):
-        sample = classes.limit(1).select("embedding").toArrow()["embedding"].combine_chunks()
-    centres, books = fit_quantiser(_unit(sample))
+    classes = keep(usable.groupBy("label", "embedding").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+                   .select("id", "label", "n", "embedding", F.size("embedding").alias("width")), "classes")
+    share = min(1.0, SAMPLE_ROWS / max(1, classes.count()))
+    sample = classes.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000).select("embedding", "width").toArrow()
+    quantisers = {width: fit_quantiser(_unit(sample.filter(pc.equal(sample["width"], width))["embedding"].combine_chunks()))
+                  for width in pc.unique(sample["width"]).to_pylist()}
 
     kind = classes.schema["label"].dataType.simpleString()
-    probes = keep(classes.mapInArrow(_probes(centres, math.sqrt(2 - 2 * cosine)),
-                                     f"id long, label {kind}, n long, embedding array<double>, list int, listed boolean"), "probes")
-    sizes = probes.groupBy("label", "list").agg(
+    probes = keep(classes.mapInArrow(_probes(quantisers, math.sqrt(2 - 2 * cosine)),
+                                     f"id long, label {kind}, n long, embedding array<double>, width int, list int, listed boolean"), "probes")
+    sizes = probes.groupBy("label", "width", "list").agg(
         F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("asks"), F.ceil(F.sum(F.col("listed").cast("int")) / BLOCK_ROWS).cast("int").alias("holds")).where("holds > 0")
-    both = probes.join(sizes, ["label", "list"])
+    both = probes.join(sizes, ["label", "width", "list"])
     spot = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
     every = lambda n: F.sequence(F.lit(0), n - 1)
     asked = both.withColumn("p", spot(F.col("asks"))).withColumn("q", F.explode(every(F.col("holds")))).withColumn("query", F.lit(True)).withColumn("base", F.lit(False))
     held = both.where("listed").withColumn("q", spot(F.col("holds"))).withColumn("p", F.explode(every(F.col("asks")))).withColumn("query", F.lit(False)).withColumn("base", F.lit(True))
-    columns = ["id", "label", "n", "embedding", "list", "p", "q", "query", "base"]
-    found = keep(asked.select(columns).union(held.select(columns)).groupBy("label", "list", "p", "q").applyInArrow(
-        _search(centres, books, cosine), "a long, b long, n long"), "links")
+    columns = ["id", "label", "n", "embedding", "width", "list", "p", "q", "query", "base"]
+    found = keep(asked.select(columns).union(held.select(columns)).groupBy("label", "width", "list", "p", "q").applyInArrow(
+        _search(quantisers, cosine), "a long, b long, n long"), "links")
 
     linked = found.groupBy("a").agg(F.sum("n").alias("links"))
     groups = connected_components(found.select("a", "b"))

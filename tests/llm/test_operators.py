@@ -104,6 +104,22 @@ def test_embedding_links_equal_brute_force(spark):
     assert links.any() and got == {i: (int(links[i].sum()), int(root[i])) for i in range(201)} | {i: (0, i) for i in range(201, 206)}
 
 
+def test_embeddings_of_every_length_link(spark, monkeypatch):
+    # Made-up vectors of three lengths under one label; with a small sample, rare lengths have no quantiser.
+    rng = np.random.default_rng(5)
+    rows = [(i, 0, rng.normal(size=16).tolist()) for i in range(50)]
+    for width, first in ((16, 100), (8, 200), (3, 300)):
+        x = rng.normal(size=width)
+        rows += [(first, 0, x.tolist()), (first + 1, 0, x.tolist()), (first + 2, 0, (x * 2 + 0.001).tolist())]
+    df = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>").repartition(2)
+    for size in (quantised_neighbours.SAMPLE_ROWS, 5):
+        monkeypatch.setattr(quantised_neighbours, "SAMPLE_ROWS", size)
+        got = {r.vec_id: (r.n_links, r.component_id) for r in quantised_neighbours.near_duplicate_vectors(df).collect() if r.vec_id >= 100}
+        assert got == {first + k: (2, first) for first in (100, 200, 300) for k in range(3)}
+    nothing = quantised_neighbours.near_duplicate_vectors(df.where("vec_id < 0")).collect()
+    assert nothing == []
+
+
 def test_fingerprints_of_edited_texts(spark):
     texts = {i: " ".join(hashlib.md5(f"{i}-{k}".encode()).hexdigest()[:6] for k in range(100)) for i in range(20)} | {20: "", 21: "ab"}
     got = {r.doc_id: r for r in phrase_fingerprint.document_fingerprints(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
