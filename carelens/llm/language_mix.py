@@ -107,6 +107,27 @@ def language_shares(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) ->
     return shares
 
 
+def language_evidence(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """By how much the languages explain each text better than chance does.
+
+    That is the log-likelihood of the n-grams that end in a letter, in the
+    best language for each text, less that of evenly spread n-grams. Texts
+    without such n-grams, and all texts if there are no languages, have 0.
+    """
+    whole = _LETTERS[data]
+    for k in range(3):
+        whole[np.minimum(offsets[:-1] + k, offsets[1:] - 1)[np.diff(offsets) > 0]] = False
+    at = np.flatnonzero(whole)
+    if not len(at) or not table.shape[1]:
+        return np.zeros(len(offsets) - 1)
+    text = np.searchsorted(offsets, at, side="right") - 1
+    first = np.flatnonzero(np.diff(text, prepend=-1))
+    n = np.diff(np.append(first, len(at)))
+    evidence = np.zeros(len(offsets) - 1)
+    evidence[text[first]] = np.add.reduceat(table[_grams(data)[at]], first, axis=0, dtype=np.float64).max(axis=1) + n * np.log(BUCKETS)
+    return evidence
+
+
 def _predict(names: list[str], table: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,9 +135,10 @@ def _predict(names: list[str], table: np.ndarray):
                 ids = batch.column(0).slice(row, len(offsets) - 1)
                 shares = language_shares(data, offsets, table)
                 ascii_letters = np.concatenate([[0], np.cumsum(_LETTERS[data] & (data < 128))])[offsets]
-                for i in np.flatnonzero((np.diff(ascii_letters) == 0) & shares.any(axis=1)).tolist():
-                    if not any(map(str.isalpha, data[offsets[i]:offsets[i + 1]].tobytes().decode())):
-                        shares[i] = 0
+                blank = np.diff(ascii_letters) == 0
+                for i in np.flatnonzero(blank).tolist():
+                    blank[i] = not any(map(str.isalpha, data[offsets[i]:offsets[i + 1]].tobytes().decode()))
+                shares[blank] = 0
                 top = shares.argmax(axis=1) if names else []
                 known = shares.any(axis=1)
                 used = [np.flatnonzero(s > 0.01) for s in shares]
@@ -124,8 +146,9 @@ def _predict(names: list[str], table: np.ndarray):
                     ids, pa.array([names[t] if k else "und" for t, k in zip(top, known)] if names else ["und"] * len(ids), pa.string()),
                     pa.array(shares.max(axis=1, initial=0.0)),
                     pa.array([[names[j] for j in u] for u in used], pa.list_(pa.string())),
-                    pa.array([s[u].tolist() for s, u in zip(shares, used)], pa.list_(pa.float64()))],
-                    names=["id", "lang_pred", "score", "languages", "shares"])
+                    pa.array([s[u].tolist() for s, u in zip(shares, used)], pa.list_(pa.float64())),
+                    pa.array(language_evidence(data, offsets, table), mask=blank)],
+                    names=["id", "lang_pred", "score", "languages", "shares", "evidence"])
     return run
 
 
@@ -133,10 +156,12 @@ def document_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], id_
     """The languages of every text and their shares.
 
     Returns the id column, ``lang_pred`` (largest share), its share ``score``,
-    and the selected ``languages`` with their ``shares``. ``und`` with score 0
-    stands for texts that are NULL or have no letter. Ids play no part, so
+    the selected ``languages`` with their ``shares``, and ``evidence``: how much
+    better than chance they explain the text (``language_evidence``; NULL
+    without any letter). ``und`` with score 0 stands for texts that are NULL or
+    have no letter, and for all texts if no language was learned. Ids play no part, so
     repeated rows and rows without id are treated like any other.
     """
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string")).mapInArrow(
-        _predict(*model), f"id {docs.schema[id_col].dataType.simpleString()}, lang_pred string, score double, languages array<string>, shares array<double>"
+        _predict(*model), f"id {docs.schema[id_col].dataType.simpleString()}, lang_pred string, score double, languages array<string>, shares array<double>, evidence double"
     ).withColumnRenamed("id", id_col)

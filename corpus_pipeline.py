@@ -13,6 +13,9 @@ from carelens.llm import jobs, minhash, packing
 from carelens.llm.storage import keep
 from carelens.sources.tables import read_table
 
+#: Logarithm of the odds for a learned language, against chance, below which a text counts as gibberish; a few letters can't reach it.
+LEAST_EVIDENCE = -10
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows whose id isn't rejected; rows without id stay."""
@@ -25,8 +28,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Removes documents in which no language can be told."""
-    return _without(docs, jobs._languages(docs).where("lang_pred = 'und'"))
+    """Removes documents without letters, and those whose letters chance explains better than any learned language.
+
+    Longer texts in a language without labelled documents are among the latter.
+    If no language could be learned at all, only documents without letters go.
+    """
+    return _without(docs, jobs._languages(docs).where(F.col("evidence").isNull() | (F.col("evidence") < LEAST_EVIDENCE)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

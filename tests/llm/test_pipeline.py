@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from carelens.sources.tables import read_table
 
@@ -11,3 +13,13 @@ def test_stages_return_documents_and_packing_covers_the_rest(spark, sf001):
     packed = corpus_pipeline.STAGES[-1][1](spark, kept, sf001)
     assert 0 < kept.count() < docs.count()
     assert packed.select("doc_id").distinct().count() == kept.count()
+
+
+def test_language_stage_drops_gibberish_and_keeps_unlabelled_texts(spark, sf001):
+    docs = read_table(spark, sf001, "documents").select("doc_id", "text", "lang")
+    # Made-up rows: random letters, digits only, and no text.
+    odd = spark.createDataFrame([(-1, "xqzvk wjxq zzkq pfwq xkcd vvbq jjqx", None), (-2, "12 34 !", None), (-3, None, None)], "doc_id long, text string, lang string")
+    left = lambda rows: {r.doc_id for r in corpus_pipeline.drop_unknown_language(spark, rows, sf001).select("doc_id").collect()}
+    lettered = {r.doc_id for r in docs.where(F.col("text").rlike(r"\p{L}")).collect()}
+    assert left(docs.union(odd)) == lettered
+    assert left(docs.withColumn("lang", F.lit(None).cast("string")).union(odd)) == lettered | {-1}
