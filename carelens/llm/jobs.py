@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm import (language_mix, licenses, minhash, packing, phrase_fingerprint, piece_sampling, quantised_neighbours,
-                          token_matrix, toxicity, warc)
+from carelens.llm import (language_mix, licenses, merkle, middle_filling, minhash, packing, personal_data, phrase_fingerprint,
+                          piece_sampling, quantised_neighbours, token_matrix, toxicity, warc)
 from carelens.sources.tables import read_table
 
 #: About as many labelled rows at most fit the toxicity model.
@@ -90,3 +90,35 @@ def document_token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phrase fingerprints of every document, of its edited text and how alike they are."""
     return phrase_fingerprint.document_fingerprints(read_table(spark, data_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests and proofs of all documents, and whether tampering is noticed.
+
+    In every seventh document or so, by the CRC of its id, ``n_chars`` is raised
+    by one after the manifest is made; the root folded from such a row's leaf
+    no longer equals the manifest's.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    raised = F.col("n_chars") + F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, 1).otherwise(0)
+    docs = read_table(spark, data_dir, "documents").withColumn(
+        "tampered", merkle.row_digest([raised if c == "n_chars" else F.col(c) for c in columns]))
+    return (merkle.merkle_manifest(docs, columns, carry=["tampered"])
+            .withColumn("folded_root", merkle.fold(F.col("tampered"), F.col("path")))
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def documents_with_moved_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in the middle, with digests of the output and of the text restored from it."""
+    moved = middle_filling.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(middle_filling.restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts and digest of known formats, and all spans, also those revealed by context."""
+    found = personal_data.personal_data(read_table(spark, data_dir, "documents"))
+    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.span_text(F.col("base")), 256).alias("base_sha256"),
+                        personal_data.span_text(F.col("spans")).alias("spans"))
