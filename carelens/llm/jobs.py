@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,18 +39,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_captures(warc.find_captures(index, pages.select("url")))
 
 
-def _toxicity_scores(docs: DataFrame, data_dir: str) -> DataFrame:
-    """Scores of ``docs`` by a model that learns from their labelled rows outside the held-out third."""
+def toxicity_model(docs: DataFrame, data_dir: str) -> Callable[..., DataFrame]:
+    """A scoring function that learns from the labelled rows of ``docs`` outside the held-out third."""
     labels = (read_table(docs.sparkSession, data_dir, "labels").where(F.col("toxic").isin(0, 1) & ~held_out())
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     share = min(1.0, TRAINING_ROWS / max(1, labels.count()))
     sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    return toxicity.fit_toxicity(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))(docs)
+    return toxicity.fit_toxicity(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrated toxicity of every document."""
-    return _toxicity_scores(read_table(spark, data_dir, "documents"), data_dir).select(
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity_model(docs, data_dir)(docs).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
 
 
@@ -62,13 +65,15 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_sampling.sampled_pieces(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
-def _languages(docs: DataFrame) -> DataFrame:
-    return language_mix.document_languages(docs, language_mix.fit_languages(docs.where(~held_out())))
+def language_model(docs: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The languages of the labelled documents outside the held-out third."""
+    return language_mix.fit_languages(docs.where(~held_out()))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main language of every document, learned from the labelled ones outside the held-out third."""
-    return _languages(read_table(spark, data_dir, "documents")).select(
+    docs = read_table(spark, data_dir, "documents")
+    return language_mix.document_languages(docs, language_model(docs)).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score", "languages", "shares")
 
 

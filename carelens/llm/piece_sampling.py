@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from carelens.llm import textscan
 
-UNIT_CHARACTERS = 48
+#: Characters of a chunk whose lattices are built together; a longer word is one part by itself.
+PART_CHARACTERS = 1 << 18
+#: After so many characters of a word, the sums of its last places are brought back to about 1.
+RESCALE_EVERY = 8
 
 _STEP, _UNIT = textscan.random_words(17, 2) | np.uint64(1)
 
@@ -26,10 +29,11 @@ def _point_codes(points: np.ndarray) -> np.ndarray:
 class PieceLattice:
     """Weights of a model's pieces and the lattices of words built from them.
 
-    A piece's weight falls with its rank r among the model's scores as
-    (r + 10) ** -sharpness, which holds for merge-order and log-probability
-    scores alike. A character without a piece of its own is one arc that
-    stands for its byte pieces.
+    The scores of a unigram model are log-probabilities, so a piece weighs
+    exp(sharpness * score). Those of a merge model only count its merges; there
+    a weight falls with the rank r of the score as (r + 10) ** -sharpness. A
+    character without a piece of its own is one arc that stands for its byte
+    pieces, and weighs as little as the least likely piece.
     """
 
     def __init__(self, model: str, sharpness: float):
@@ -49,8 +53,11 @@ class PieceLattice:
         self.hashes, first = np.unique(textscan.span_hash(sums, starts, np.arange(len(points)) + 1), return_index=True)
         self.ids, self.weights = np.full(len(first), -1, dtype=np.int64), np.zeros(len(first))
         whole = np.searchsorted(self.hashes, textscan.span_hash(sums, begins, ends))
-        self.ids[whole], self.weights[whole] = plain, (np.arange(len(plain)) + 10.0) ** -sharpness
-        self.rare = (size + 10.0) ** -sharpness
+        scores = np.array([sp.get_score(i) for i in plain])
+        merges = (scores == np.round(scores)).all()
+        weights = (np.arange(len(plain)) + 10.0) ** -sharpness if merges else np.exp(sharpness * scores)
+        self.ids[whole], self.weights[whole] = plain, weights
+        self.rare = weights.min()
         contents = [b""] * size
         for i, t in zip(plain, texts):
             contents[i] = t.encode()
@@ -66,7 +73,8 @@ class PieceLattice:
         Forward filtering runs once for each different word, over all words at
         a time: the states of a word are the places between its characters,
         and the arcs into a state are the pieces that end there. A piece is
-        looked for only while some piece starts like the text.
+        looked for only while some piece starts like the text. The sums of long
+        words are rescaled on the way, so a word of any length has one lattice.
         """
         sums = textscan.prefix_hash(_point_codes(points))
         _, first, which = np.unique(textscan.span_hash(sums, starts, ends), return_index=True, return_inverse=True)
@@ -88,8 +96,7 @@ class PieceLattice:
             if size == 1:
                 rare = np.flatnonzero(piece < 0)
                 char = points[at[rare]].astype(np.int64)
-                n_bytes = 1 + (char >= 0x80) + (char >= 0x800) + (char >= 0x10000)
-                arcs.append((state[rare] + 1, place[rare] + 1, np.ones_like(char), -1 - char, self.rare ** n_bytes))
+                arcs.append((state[rare] + 1, place[rare] + 1, np.ones_like(char), -1 - char, np.full(len(char), self.rare)))
             longer = np.flatnonzero(known & (left > size))
             state, place, left, at = state[longer], place[longer], left[longer], at[longer]
         into, place, size, piece, weight = map(np.concatenate, zip(*arcs))
@@ -99,11 +106,18 @@ class PieceLattice:
         total[base] = 1.0
         heads = np.flatnonzero(np.diff(into, prepend=-1))
         bounds = np.searchsorted(place, np.arange(1, int(length.max()) + 2))
-        for low, high in zip(bounds[:-1], bounds[1:]):
-            part = heads[np.searchsorted(heads, low):np.searchsorted(heads, high)]
+        first_head = np.searchsorted(heads, bounds)
+        long, recent = np.flatnonzero(length > RESCALE_EVERY), np.arange(self.longest)
+        for here, (low, high) in enumerate(zip(bounds[:-1], bounds[1:]), 1):
+            part = heads[first_head[here - 1]:first_head[here]]
             weight[low:high] *= total[into[low:high] - size[low:high]]
             total[into[part]] = np.add.reduceat(weight[low:high], part - low)
-        upto = np.cumsum(weight / total[into])
+            weight[low:high] /= total[into[low:high]]
+            if here % RESCALE_EVERY == 0:
+                long = long[length[long] > here]
+                latest = base[long] + here
+                total[latest[:, None] - recent[:here + 1]] /= total[latest][:, None]
+        upto = np.cumsum(weight)
         upto -= np.repeat(np.append(0.0, upto[heads[1:] - 1]), np.diff(np.append(heads, len(into))))
         upto[np.append(heads[1:], len(into)) - 1] = 2.0
         first_arc = np.zeros(len(total), dtype=np.int64)
@@ -159,20 +173,30 @@ def lattice(model: str, sharpness: float) -> PieceLattice:
 
 
 def unit_spans(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words with the space before them; longer runs are cut after UNIT_CHARACTERS."""
+    """Words with the space before them; a run without spaces is one word, however long."""
     head = points == 0x20
     head[offsets[:-1]] = True
     starts = np.flatnonzero(head)
-    parts = -(-np.diff(np.append(starts, len(points))) // UNIT_CHARACTERS)
-    starts = np.repeat(starts, parts) + UNIT_CHARACTERS * textscan.gather_ranges(np.zeros_like(parts), parts)
     return starts, np.append(starts[1:], len(points))
 
 
+def _drawn(table: PieceLattice, points: np.ndarray, starts: np.ndarray, ends: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Samples a chunk in parts of whole words, so that only one part's lattices are in memory."""
+    first, found = 0, []
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + PART_CHARACTERS, side="right")))
+        low, high = int(starts[first]), int(ends[last - 1])
+        found.append(table.sample(points[low:high], starts[first:last] - low, ends[first:last] - low, seeds[first:last]))
+        first = last
+    ids, counts = zip(*found)
+    return np.concatenate(ids), np.concatenate(counts)
+
+
 def _segment(model: str, sharpness: float, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = lattice(model, sharpness)
         for batch in batches:
-            for row, data, offsets in textscan.text_chunks(batch.column(1), 4 * textscan.CHUNK_BYTES):
+            for row, data, offsets in textscan.text_chunks(batch.column(1)):
                 keys = batch.column(0).slice(row, len(offsets) - 1)
                 spaced = np.insert(data, offsets[:-1], 0x20)
                 _, points, at = textscan.code_points(spaced, offsets + np.arange(len(offsets)))
@@ -181,7 +205,7 @@ def _segment(model: str, sharpness: float, seed: int):
                 sizes = np.diff(units)
                 place = textscan.gather_ranges(np.zeros_like(sizes), sizes).astype(np.uint64)
                 row_seed = textscan.mix(keys.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.uint64) + np.uint64(seed))
-                ids, counts = table.sample(points, starts, ends, np.repeat(row_seed, sizes) ^ textscan.mix(place * _UNIT))
+                ids, counts = _drawn(table, points, starts, ends, np.repeat(row_seed, sizes) ^ textscan.mix(place * _UNIT))
                 stops = np.append(0, np.cumsum(counts))[units]
                 decoded = [hashlib.sha256(table.decode(ids[a:b])[1:]).hexdigest() for a, b in zip(stops[:-1].tolist(), stops[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
@@ -196,7 +220,9 @@ def sampled_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col
 
     Forward filtering sums the weights of all segmentations of a word, and
     backward sampling draws one in proportion to its weight. Pieces that span
-    a space between words aren't used. ``model`` is the path of a SentencePiece
+    a space between words aren't used. A run without spaces, such as Chinese
+    text or a long URL, is one word with one lattice, which takes some 200 bytes
+    of memory for each of its characters. ``model`` is the path of a SentencePiece
     file with byte pieces that every executor can open.
 
     Returns the id column, ``n_pieces``, ``piece_ids`` and ``decoded_sha256``,

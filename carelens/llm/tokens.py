@@ -9,6 +9,7 @@ aren't there go through the BPE merges.
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from functools import lru_cache
 from itertools import chain
@@ -68,7 +69,12 @@ class BytePairEncoder:
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
-            model = json.load(f)["model"]
+            content = json.load(f)
+        model, added = content["model"], content.get("added_tokens") or []
+        if any(t.get(flag) for t in added for flag in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("added tokens that take in their surroundings aren't supported")
+        self.added = {t["content"]: [t["id"]] for t in added}
+        self.added_pattern = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
         byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
@@ -84,10 +90,20 @@ class BytePairEncoder:
         self.sizes = np.zeros(1 << TABLE_BITS, dtype=np.int64)
         self.ids, self.used = np.zeros(1 << 20, dtype=np.uint32), 0
 
+    def _words(self, text: str, points: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where the words start; an added token, such as an end mark, is one word and splits the text like an edge."""
+        if not self.added_pattern.search(text):
+            return word_starts(points, at)
+        spans = [(a + m.start(), a + m.end()) for a, b in zip(at[:-1].tolist(), at[1:].tolist()) for m in self.added_pattern.finditer(text[a:b])]
+        starts, ends = np.array(spans, dtype=np.int64).reshape(-1, 2).T
+        cuts = word_starts(points, np.unique(np.concatenate([at, starts, ends])))
+        inside = np.searchsorted(starts, cuts, side="left") > np.searchsorted(ends, cuts, side="right")
+        return cuts[~inside]
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a chunk of texts, and the offsets of each text's ids."""
         text, points, at = textscan.code_points(data, offsets)
-        starts = word_starts(points, at)
+        starts = self._words(text, points, at)
         if not len(starts):
             return np.zeros(0, dtype=np.uint32), np.zeros(len(offsets), dtype=np.int64)
         ends = np.append(starts[1:], len(points))
@@ -100,7 +116,8 @@ class BytePairEncoder:
         if len(missing):
             new, first, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
             encode, first = self.words.encode_ordinary, missing[first]
-            found = [encode(text[a:b]) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+            words = [text[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+            found = [self.added.get(w) or encode(w) for w in words]
             counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
             stops = self.used + np.cumsum(counts)
             while len(self.ids) < stops[-1]:

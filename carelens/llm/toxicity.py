@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from carelens.llm import textscan
 from carelens.llm.storage import keep
 
-LEXICON_WORDS = 64
 NEAR_WORDS = 5
-#: Share of the best word's gain that any other word of the lexicon must reach.
-LEAST_GAIN = 0.08
+#: Standard errors by which a word's log-odds of being in toxic text must exceed zero to enter the lexicon.
+LEAST_SIGNIFICANCE = 5.0
 #: Bytes of the word starts that are learned beside whole words, for inflected forms.
 START_BYTES = (4, 5, 6)
 
@@ -57,14 +56,21 @@ def _second_person() -> np.ndarray:
     return np.sort(_words(data, np.cumsum([0] + [len(t) for t in text]))[0][0])
 
 
-def text_features(data: np.ndarray, offsets: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
-    """One row of dense features for each text; all are 0 for an empty one."""
+def text_features(data: np.ndarray, offsets: np.ndarray, lexicon: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """One row of dense features for each text; all are 0 for an empty one.
+
+    ``lexicon`` holds sorted word hashes and their log-odds. A word counts as
+    much as the strongest of its forms.
+    """
     n = len(offsets) - 1
+    known, odds = lexicon
     forms, text, mixed = _words(data, offsets)
     words = forms[0]
     count = lambda of, w=None: np.bincount(of, weights=w, minlength=n).astype(np.float64)
     n_words, n_bytes = np.maximum(count(text), 1), np.maximum(np.diff(offsets), 1)
-    rude, you = np.isin(forms, lexicon).any(axis=0), np.isin(words, _second_person())
+    place = np.minimum(np.searchsorted(known, forms), len(known) - 1)
+    weight = np.where(known[place] == forms, odds[place], 0.0).max(axis=0, initial=0.0)
+    rude, you = weight > 0, np.isin(words, _second_person())
     at, yours = np.flatnonzero(rude), np.flatnonzero(you)
     near = np.zeros(len(at), dtype=bool)
     if len(yours) and len(at):
@@ -73,8 +79,11 @@ def text_features(data: np.ndarray, offsets: np.ndarray, lexicon: np.ndarray) ->
             near |= (abs(yours[k] - at) <= NEAR_WORDS) & (text[yours[k]] == text[at])
     kinds = np.unique(np.stack([text[at].astype(np.uint64), words[at]], axis=1), axis=0)[:, 0].astype(np.int64) if len(at) else at
     rate = lambda table: np.diff(np.append(0, np.cumsum(table[data]))[offsets]) / n_bytes
+    strongest = np.zeros(n)
+    np.maximum.at(strongest, text[at], weight[at])
     return np.stack([
-        np.log1p(count(text[at])), count(text[at]) / n_words, count(kinds), count(text[at], near) / n_words, count(text[yours]) / n_words,
+        np.log1p(count(text[at], weight[at])), count(text[at], weight[at]) / n_words, count(kinds), strongest,
+        count(text[at], weight[at] * near) / n_words, count(text[yours]) / n_words,
         rate(_CAPITAL), rate(_LOUD), count(text, mixed) / n_words, np.log1p(count(text))], axis=1)
 
 
@@ -95,7 +104,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      pa.array(np.diff(np.append(heads, len(words))))], names=["word", "toxic", "n"])
 
 
-def _featured(lexicon: np.ndarray):
+def _featured(lexicon: tuple[np.ndarray, np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in textscan.text_chunks(batch.column(1)):
@@ -107,7 +116,7 @@ def _featured(lexicon: np.ndarray):
     return run
 
 
-def _features(rows: DataFrame, id_col: str, text_col: str, lexicon: np.ndarray) -> DataFrame:
+def _features(rows: DataFrame, id_col: str, text_col: str, lexicon: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     kind = rows.schema[id_col].dataType.simpleString()
     return rows.select(F.col(id_col).alias("id"), F.col(text_col).cast("string")).mapInArrow(
         _featured(lexicon), f"id {kind}, values array<double>").select("id", array_to_vector("values").alias("features"))
@@ -116,10 +125,12 @@ def _features(rows: DataFrame, id_col: str, text_col: str, lexicon: np.ndarray)
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> Callable[..., DataFrame]:
     """Learns a scoring function from labelled texts (0 or 1; other labels are ignored).
 
-    The lexicon holds the words whose share of toxic documents most exceeds
-    their share of the others. Two thirds of the rows fit the trees, the rest
-    the isotonic calibration. Without rows of both labels every score is the
-    share of toxic rows (0 without any rows).
+    The lexicon holds every word that is significantly likelier in toxic
+    documents than in others, weighted by its log-odds, so that it has at most
+    as many entries as the labelled texts have words. Two thirds of the rows
+    fit the trees, the rest the isotonic calibration. Without rows of both
+    labels, or when all texts fall to the calibration, every score is the share
+    of toxic rows (0 without any rows).
 
     The returned function takes (docs, id_col, text_col) and returns the id
     column and ``score``; NULL counts as empty text.
@@ -127,16 +138,22 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     rows = keep(labelled.where(F.col(label_col).isin(0, 1)).select(
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("toxic")), "labelled")
     n, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    constant = lambda docs, id_col="doc_id", text_col="text": docs.select(id_col, F.lit(toxic / max(n, 1)).alias("score"))
     if toxic in (0, n):
-        return lambda docs, id_col="doc_id", text_col="text": docs.select(id_col, F.lit(toxic / max(n, 1)).alias("score"))
+        return constant
     words = rows.mapInArrow(_word_counts, "word long, toxic long, n long").groupBy("word").agg(F.sum("toxic").alias("a"), F.sum("n").alias("n"))
-    rude, clean = (F.col("a") + 1) / (toxic + 2), (F.col("n") - F.col("a") + 1) / (n - toxic + 2)
-    gain = (rude - clean) * F.log(rude / clean)
-    best = words.where((F.col("a") >= 5) & (rude > clean)).select("word", gain.alias("gain")).orderBy(F.desc("gain"), "word").limit(LEXICON_WORDS).collect()
-    lexicon = np.array([r["word"] for r in best if r["gain"] >= LEAST_GAIN * best[0]["gain"]], dtype=np.int64).view(np.uint64)
+    found, others = F.col("a") + 0.5, F.col("n") - F.col("a") + 0.5
+    odds = F.log(found / (toxic + 1)) - F.log(others / (n - toxic + 1))
+    significant = words.select("word", odds.alias("odds"), (odds / F.sqrt(1 / found + 1 / others)).alias("errors")).where(
+        F.col("errors") >= LEAST_SIGNIFICANCE).toPandas()
+    hashes = np.append(significant["word"].to_numpy(dtype=np.int64), np.int64(0)).view(np.uint64)
+    order = np.argsort(hashes)
+    lexicon = hashes[order], np.append(significant["odds"].to_numpy(dtype=np.float64), 0.0)[order]
 
     known = keep(_features(rows.withColumn("key", F.struct("toxic", (F.pmod(F.xxhash64("text"), F.lit(3)) == 0).alias("held"))), "key", "text", lexicon)
                  .select("id.*", "features").coalesce(4), "features")
+    if known.where("not held").isEmpty():
+        return constant
     trees = GBTClassifier(labelCol="toxic", maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(known.where("not held"))
     raw = lambda rows: trees.transform(rows).withColumn("raw", vector_to_array("probability")[1])
     calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="calibrated").fit(

@@ -10,7 +10,7 @@ from carelens.llm.tokens import encoder
 
 # Invented texts with empty, repeated, very long and unusual contents.
 ODD = ["", None, " ", "a", "it's we'll  they're 'quoted'  \n\n x", "''s don't''s", "a  b\t\tc \n", "　 x y", "l'été 12 345abc _a_ 日本語 't",
-       "'", "'s", "<|endoftext|>", "\r\n a", "🙂🙂 x'S", "▁x ▁", "x" * 5000, "word " * 3000]
+       "'", "'s", "<|endoftext|>", "a <|endoftext|>  b<|endoftext|><|endoftext|>'s <|endoftext", "|> x", "\r\n a", "🙂🙂 x'S", "▁x ▁", "x" * 5000, "word " * 3000]
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +25,6 @@ def one_chunk(texts):
 def test_ids_equal_the_tokenizers_library(vocabulary):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(vocabulary)
-    library.encode_special_tokens = True
     for _ in range(2):
         ids, at = encoder(vocabulary).encode(*one_chunk(ODD))
         assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])] == [library.encode(t or "", add_special_tokens=False).ids for t in ODD]
@@ -95,6 +94,21 @@ def test_sampled_pieces_follow_their_weights():
         assert drawn.count(way) / n == pytest.approx(share / sum(ways.values()), abs=0.02)
 
 
+def test_long_runs_without_spaces_have_one_lattice(monkeypatch):
+    # A made-up run of 30,000 characters, some without a piece; its first pieces follow the same law as those of the same run cut short.
+    table = piece_sampling.lattice(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 1.0)
+    run = np.frombuffer((" theanswerisinthe" + "的是𓀀theanswer" * 2500).encode("utf-32-le"), dtype=np.uint32)
+    ids, counts = table.sample(run, np.array([0]), np.array([len(run)]), np.array([5], dtype=np.uint64))
+    assert table.decode(ids).decode() == run.tobytes().decode("utf-32-le") and counts.tolist() == [len(ids)]
+    n = 4000
+    short = run[:60]
+    seeds = np.arange(n, dtype=np.uint64) << np.uint64(20)
+    sample = lambda: table.sample(short, np.zeros(n, dtype=np.int64), np.full(n, 60), seeds)
+    plain = sample()
+    monkeypatch.setattr(piece_sampling, "RESCALE_EVERY", 1 << 30)
+    assert all(map(np.array_equal, plain, sample()))
+
+
 def test_equal_texts_have_equal_fingerprints_in_any_company():
     texts = [t or "" for t in ODD]
     assert phrase_fingerprint.fingerprints(texts) == [phrase_fingerprint.fingerprints([t])[0] for t in texts]

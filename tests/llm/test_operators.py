@@ -87,6 +87,22 @@ def test_languages_and_toxicity(spark, docs):
     assert found == {1: "en", 2: "en", 3: "und"}
 
 
+def test_toxicity_counts_rare_markers_and_fits_few_rows(spark):
+    # Made-up sentences; "blockhead" stands for a common insult and "lackwit" for one that few documents have.
+    rng = np.random.default_rng(1)
+    words = ["".join(rng.choice(list("aeioumnst"), 6)) for _ in range(300)]
+    filler = lambda: " ".join(rng.choice(words, rng.integers(0, 20)))
+    rows = [(filler() + " blockhead", 1) for i in range(400)] + [(filler() + " lackwit", 1) for i in range(25)] + [(filler(), 0) for _ in range(900)]
+    score = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    new = spark.createDataFrame([(1, filler() + " lackwit"), (2, filler()), (2, filler()), (None, ""), (5, None)], "doc_id long, text string")
+    got = [(r.doc_id, r.score > 0.7) for r in score(new).collect()]
+    assert sorted(got, key=str) == [(1, True), (2, False), (2, False), (5, False), (None, False)]
+    assert score(new.limit(0)).collect() == []
+    for texts in (("a", "b"), ("c", "d"), ("e", "f"), ("g", "h"), ("i", "k")):
+        few = toxicity.fit_toxicity(spark.createDataFrame([(t, k) for k, t in enumerate(texts)], "text string, toxic int"))
+        assert all(0 <= r.score <= 1 for r in few(new).collect())
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(12, 16))

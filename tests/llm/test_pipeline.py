@@ -23,3 +23,17 @@ def test_language_stage_drops_gibberish_and_keeps_unlabelled_texts(spark, sf001)
     lettered = {r.doc_id for r in docs.where(F.col("text").rlike(r"\p{L}")).collect()}
     assert left(docs.union(odd)) == lettered
     assert left(docs.withColumn("lang", F.lit(None).cast("string")).union(odd)) == lettered | {-1}
+
+
+def test_stages_take_odd_and_empty_tables(spark, sf001, odd):
+    docs = read_table(spark, sf001, "documents")
+    # Made-up rows: repeated, without id, without text, and a clashing extra column.
+    first = docs.where("text is not null").orderBy("doc_id").limit(1)
+    rows = docs.limit(50).union(first).union(first).union(first.withColumn("doc_id", F.lit(None).cast("long"))).union(
+        first.withColumn("text", F.lit(None).cast("string"))).withColumn("score", F.lit("clash"))
+    for table in (rows, rows.limit(0), read_table(spark, odd, "documents")):
+        kept = table
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            kept = corpus_pipeline.keep(stage(spark, kept, sf001), "stage")
+            assert kept.columns == table.columns
+        assert corpus_pipeline.pack(spark, kept, sf001).select("doc_id").distinct().count() == kept.select("doc_id").distinct().count()
