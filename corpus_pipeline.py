@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm import jobs, minhash, packing
+from carelens.llm import jobs, language_mix, minhash, packing
 from carelens.llm.storage import keep
 from carelens.sources.tables import read_table
 
@@ -17,14 +17,14 @@ from carelens.sources.tables import read_table
 LEAST_EVIDENCE = -10
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows whose id isn't rejected; rows without id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Each row as one value that passes through an operator in place of an id, so that its verdict needs no join."""
+    return docs.select(F.struct(*docs.columns).alias("row"), *docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Removes documents whose calibrated toxicity reaches the threshold."""
-    return _without(docs, jobs._toxicity_scores(docs, data_dir).where(F.col("score") >= jobs.TOXIC_SCORE))
+    return jobs.toxicity_model(docs, data_dir)(_whole_rows(docs), "row").where(F.col("score") < jobs.TOXIC_SCORE).select("row.*")
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,13 +33,14 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -
     Longer texts in a language without labelled documents are among the latter.
     If no language could be learned at all, only documents without letters go.
     """
-    return _without(docs, jobs._languages(docs).where(F.col("evidence").isNull() | (F.col("evidence") < LEAST_EVIDENCE)))
+    judged = language_mix.document_languages(_whole_rows(docs), jobs.language_model(docs), "row")
+    return judged.where(F.col("evidence") >= LEAST_EVIDENCE).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group with 80% of its five-word shingles in common, and one of repeated rows."""
     copies = minhash.near_duplicates(docs).where("not kept and doc_id is not null and doc_id != component_id")
-    return _without(docs, copies).dropDuplicates()
+    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns).dropDuplicates()
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
