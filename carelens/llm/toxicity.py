@@ -16,8 +16,8 @@ from carelens.llm import textscan
 from carelens.llm.storage import keep
 
 NEAR_WORDS = 5
-#: Standard errors by which a word's log-odds of being in toxic text must exceed zero to enter the lexicon.
-LEAST_SIGNIFICANCE = 5.0
+#: Least log-likelihood ratio (five standard errors) of a word's share of toxic texts against that of all texts to enter the lexicon.
+LEAST_SIGNIFICANCE = 25.0
 #: Bytes of the word starts that are learned beside whole words, for inflected forms.
 START_BYTES = (4, 5, 6)
 
@@ -142,10 +142,10 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     if toxic in (0, n):
         return constant
     words = rows.mapInArrow(_word_counts, "word long, toxic long, n long").groupBy("word").agg(F.sum("toxic").alias("a"), F.sum("n").alias("n"))
-    found, others = F.col("a") + 0.5, F.col("n") - F.col("a") + 0.5
+    found, others, share = F.col("a") + 0.5, F.col("n") - F.col("a") + 0.5, toxic / n
     odds = F.log(found / (toxic + 1)) - F.log(others / (n - toxic + 1))
-    significant = words.select("word", odds.alias("odds"), (odds / F.sqrt(1 / found + 1 / others)).alias("errors")).where(
-        F.col("errors") >= LEAST_SIGNIFICANCE).toPandas()
+    ratio = 2 * (found * F.log(found / (F.col("n") + 1) / share) + others * F.log(others / (F.col("n") + 1) / (1 - share)))
+    significant = words.select("word", odds.alias("odds")).where((odds > 0) & (ratio >= LEAST_SIGNIFICANCE)).toPandas()
     hashes = np.append(significant["word"].to_numpy(dtype=np.int64), np.int64(0)).view(np.uint64)
     order = np.argsort(hashes)
     lexicon = hashes[order], np.append(significant["odds"].to_numpy(dtype=np.float64), 0.0)[order]
