@@ -1,51 +1,25 @@
 """Part-of-speech tags, noun-phrase chunks and phrase normalisation for feedback text.
 
-Tokens come from ``operators.text.tokenize``. Tagging joins a small
-broadcast lexicon and falls back to suffix rules (Spark expressions).
-Per-sentence steps (neighbouring tags, grammar chunks, IOB groups) are
-windows or array functions partitioned by sentence, which is bounded by its
-length; the grammar matcher is an Arrow-batched pandas function over
-sentences. Stems are computed once per distinct word and joined back.
+Tokens come from ``operators.text.tokenize``. Tagging joins a lexicon and
+falls back to suffix rules (Spark expressions). Per-sentence steps
+(neighbouring tags, grammar chunks, IOB groups, runs of tags) are windows
+partitioned by sentence, which is bounded by its length; the grammar matcher
+is an Arrow-batched pandas function over sentences.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher, IndexToString, StopWordsRemover, StringIndexer
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Closed-class and frequent words with their part-of-speech tags (lexicon).
-LEXICON = {
-    "the": "DT", "a": "DT", "an": "DT", "this": "DT", "that": "DT", "these": "DT", "those": "DT",
-    "every": "DT", "each": "DT", "some": "DT", "any": "DT", "no": "DT", "all": "DT", "another": "DT",
-    "i": "PRP", "you": "PRP", "he": "PRP", "she": "PRP", "it": "PRP", "we": "PRP", "they": "PRP",
-    "me": "PRP", "him": "PRP", "us": "PRP", "them": "PRP",
-    "my": "PRP$", "your": "PRP$", "his": "PRP$", "her": "PRP$", "its": "PRP$", "our": "PRP$", "their": "PRP$",
-    "of": "IN", "in": "IN", "on": "IN", "at": "IN", "for": "IN", "with": "IN", "from": "IN", "by": "IN",
-    "about": "IN", "as": "IN", "into": "IN", "over": "IN", "after": "IN", "before": "IN", "because": "IN",
-    "if": "IN", "than": "IN", "since": "IN", "until": "IN", "without": "IN", "to": "TO",
-    "and": "CC", "or": "CC", "but": "CC", "nor": "CC",
-    "can": "MD", "could": "MD", "will": "MD", "would": "MD", "should": "MD", "may": "MD", "might": "MD",
-    "must": "MD", "can't": "MD", "won't": "MD",
-    "is": "VBZ", "are": "VBP", "am": "VBP", "was": "VBD", "were": "VBD", "be": "VB", "been": "VBN",
-    "being": "VBG", "have": "VBP", "has": "VBZ", "had": "VBD", "do": "VBP", "does": "VBZ", "did": "VBD",
-    "don't": "VBP", "didn't": "VBD", "get": "VB", "got": "VBD", "call": "VB", "called": "VBD", "pay": "VB",
-    "paid": "VBD", "tell": "VB", "told": "VBD", "said": "VBD", "want": "VBP", "need": "VBP",
-    "not": "RB", "very": "RB", "too": "RB", "so": "RB", "just": "RB", "also": "RB", "never": "RB",
-    "always": "RB", "again": "RB", "even": "RB", "still": "RB", "really": "RB", "here": "RB", "there": "EX",
-    "good": "JJ", "great": "JJ", "bad": "JJ", "terrible": "JJ", "slow": "JJ", "fast": "JJ", "new": "JJ",
-    "different": "JJ", "same": "JJ", "happy": "JJ", "easy": "JJ", "helpful": "JJ", "nice": "JJ",
-    "poor": "JJ", "late": "JJ", "long": "JJ", "high": "JJ", "rude": "JJ", "friendly": "JJ",
-    "what": "WP", "who": "WP", "which": "WDT", "when": "WRB", "why": "WRB", "how": "WRB", "where": "WRB",
-}
-
-# Irregular word forms and their lemmas.
-LEMMAS = {"children": "child", "men": "man", "women": "woman", "people": "person", "feet": "foot",
-          "teeth": "tooth", "mice": "mouse", "geese": "goose", "bought": "buy", "went": "go", "gone": "go"}
+from carelens.operators.stemming import is_term_length, most_used, with_terms
 
 # The part a tag can play in a noun phrase: opener, modifier or noun.
 TAG_CODES = {"DT": "o", "PDT": "o", "PRP$": "o", "JJ": "m", "JJR": "m", "JJS": "m", "CD": "m",
@@ -54,10 +28,8 @@ TAG_CODES = {"DT": "o", "PDT": "o", "PRP$": "o", "JJ": "m", "JJR": "m", "JJS": "
 NP_RULES = [r"o*m*n+"]
 
 
-def tag_tokens(tokens: DataFrame) -> DataFrame:
-    """Adds ``tag``: the lexicon tag of the lower-cased word, else a suffix rule."""
-    spark = tokens.sparkSession
-    lex = spark.createDataFrame(list(LEXICON.items()), "lw string, lex_tag string")
+def tag_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Adds ``tag``: the most used one of the lower-cased word in the lexicon, else one by suffix rules."""
     w = F.col("word")
     lw = F.lower(w)
     rule = (F.when(w.rlike(r"^[0-9]+$"), "CD")
@@ -68,31 +40,51 @@ def tag_tokens(tokens: DataFrame) -> DataFrame:
             .when(lw.rlike(r"(ous|ful|able|ible|ive|less)$"), "JJ")
             .when(lw.endswith("s") & ~lw.endswith("ss") & (F.length(lw) > 3), "NNS")
             .otherwise("NN"))
-    # The lexicon is a fixed-size constant, so it is broadcast.
-    joined = tokens.withColumn("lw", lw).join(F.broadcast(lex), "lw", "left")
-    return joined.select(*tokens.columns, F.coalesce("lex_tag", rule).alias("tag"))
+    known = most_used(lexicon, "tag").toDF("lw", "lex_tag")
+    return tokens.withColumn("lw", lw).join(known, "lw", "left").select(*tokens.columns, F.coalesce("lex_tag", rule).alias("tag"))
 
 
-def _sentence_window() -> Window:
-    return Window.partitionBy("survey_id", "sent_idx").orderBy("word_idx")
+#: Columns that name a feedback sentence.
+SENTENCE = ("survey_id", "sent_idx")
 
 
-def token_features(tagged: DataFrame) -> DataFrame:
+def _sentence_window(sentence: Sequence[str] = SENTENCE) -> WindowSpec:
+    return Window.partitionBy(*sentence).orderBy("word_idx")
+
+
+def token_features(tagged: DataFrame, sentence: Sequence[str] = SENTENCE, keep: Sequence[str] = ()) -> DataFrame:
     """Word, tag, neighbouring tags (edges <START>/<END>), tag pairs, and the sorted
-    '+'-joined set of tags since the last determiner before the token."""
-    w = _sentence_window()
-    seg = F.sum(F.when(F.col("tag") == "DT", 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    '+'-joined set of tags since the last determiner before the token.
+
+    ``keep`` names further columns to carry along.
+    """
+    w = _sentence_window(sentence)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
     base = tagged.select("*", F.coalesce(F.lag("tag").over(w), F.lit("<START>")).alias("prevpos"),
-                        F.coalesce(F.lead("tag").over(w), F.lit("<END>")).alias("nextpos"), seg.alias("_seg"))
-    before = F.collect_list(F.struct("_seg", "tag")).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    cur = F.coalesce(F.lag("_seg").over(w), F.lit(0))
-    with_before = base.select("*", before.alias("_before"), cur.alias("_cur"))
-    since = F.array_join(F.array_sort(F.array_distinct(F.transform(
-        F.filter("_before", lambda x: (x["_seg"] == F.col("_cur")) & (x["tag"] != "DT")), lambda x: x["tag"]))), "+")
-    return with_before.select(
-        "survey_id", "sent_idx", "word_idx", "word", F.col("tag").alias("pos"), "prevpos", "nextpos",
+                         F.coalesce(F.lead("tag").over(w), F.lit("<END>")).alias("nextpos"),
+                         F.coalesce(F.count_if(F.col("tag") == "DT").over(before), F.lit(0)).alias("_part"))
+    # A part starts after each determiner, so the running set never holds more than the different tags.
+    since = F.collect_set(F.when(F.col("tag") != "DT", F.col("tag"))).over(
+        Window.partitionBy(*sentence, "_part").orderBy("word_idx").rowsBetween(Window.unboundedPreceding, -1))
+    return base.select(
+        *sentence, "word_idx", "word", F.col("tag").alias("pos"), "prevpos", "nextpos",
         F.concat_ws("+", "prevpos", "tag").alias("prevpos_pos"), F.concat_ws("+", "tag", "nextpos").alias("pos_nextpos"),
-        since.alias("tags_since_dt"))
+        F.array_join(F.array_sort(since), "+").alias("tags_since_dt"), *keep)
+
+
+def chunk_tagger(slots: int = 1 << 16) -> Pipeline:
+    """Maximum-entropy tagger from token features to ``iob`` values; its result is the column ``iob_pred``."""
+    indexer = StringIndexer(inputCol="iob", outputCol="label", handleInvalid="skip")
+    hasher = FeatureHasher(inputCols=["word", "pos", "prevpos", "nextpos", "prevpos_pos", "pos_nextpos", "tags_since_dt"],
+                           outputCol="features", numFeatures=slots)
+    return Pipeline(stages=[indexer, hasher, LogisticRegression(family="multinomial", maxIter=100, regParam=1e-4)])
+
+
+def tag_chunks(tagger: PipelineModel, features: DataFrame) -> DataFrame:
+    """The features with their most likely ``iob_pred``; a known ``iob`` plays no part."""
+    indexer, hasher, model = tagger.stages
+    back = IndexToString(inputCol="prediction", outputCol="iob_pred", labels=indexer.labels)
+    return back.transform(model.transform(hasher.transform(features))).select(*features.columns, "iob_pred")
 
 
 def grammar_iob(tags: list[str]) -> list[str]:
@@ -128,67 +120,59 @@ def grammar_chunks(tagged: DataFrame) -> DataFrame:
         "survey_id", "sent_idx", "toks.word_idx", "toks.word", "toks.tag", F.col("iobs").alias("iob"))
 
 
-def iob_phrases(tokens: DataFrame, iob: str = "iob") -> DataFrame:
+def iob_phrases(tokens: DataFrame, iob: str = "iob", sentence: Sequence[str] = SENTENCE) -> DataFrame:
     """Noun phrases from IOB labels: a B starts a phrase, following I tokens continue it."""
-    w = _sentence_window()
-    start = F.when(F.col(iob) == "B-NP", 1).when(
-        (F.col(iob) == "I-NP") & (F.coalesce(F.lag(iob).over(w), F.lit("O")) == "O"), 1).otherwise(0)
-    numbered = tokens.select("survey_id", "sent_idx", "word_idx", "word", iob,
+    w = _sentence_window(sentence)
+    inside = F.col(iob).isin("B-NP", "I-NP")
+    start = F.when(F.col(iob) == "B-NP", 1).when(inside & ~F.coalesce(F.lag(inside).over(w), F.lit(False)), 1).otherwise(0)
+    numbered = tokens.select(*sentence, "word_idx", "word", iob,
                              F.sum(start).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("phrase_idx"))
-    inside = numbered.where(F.col(iob) != "O")
-    return inside.groupBy("survey_id", "sent_idx", "phrase_idx").agg(
+    return numbered.where(inside).groupBy(*sentence, "phrase_idx").agg(
         F.min("word_idx").alias("start"), F.max("word_idx").alias("end"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("word_idx", "word"))), lambda x: x["word"]),
                      " ").alias("phrase"))
 
 
-def light_stem(word: str) -> str:
-    """Suffix stripping after the first step of Porter's algorithm (plurals, -ed, -ing, y)."""
-    def has_vowel(s: str) -> bool:
-        return re.search(r"[aeiou]|(?<=[^aeiou])y", s) is not None
-
-    w = word
-    if w.endswith("sses"):
-        w = w[:-2]
-    elif w.endswith("ies"):
-        w = w[:-2]
-    elif w.endswith("s") and not w.endswith("ss") and len(w) > 2:
-        w = w[:-1]
-    for suf in ("eed", "ed", "ing"):
-        if w.endswith(suf):
-            stem = w[: -len(suf)]
-            if suf == "eed":
-                w = w[:-1] if len(stem) > 1 else w
-            elif has_vowel(stem):
-                w = stem
-                if w.endswith(("at", "bl", "iz")):
-                    w += "e"
-                elif len(w) > 2 and w[-1] == w[-2] and w[-1] not in "lsz":
-                    w = w[:-1]
-            break
-    if w.endswith("y") and len(w) > 2 and has_vowel(w[:-1]):
-        w = w[:-1] + "i"
-    return w
-
-
-def normalize_phrases(phrases: DataFrame) -> DataFrame:
-    """Keeps non-stopwords of 2-40 characters, lower-cases, stems and lemmatises them and
-    joins them with spaces; phrases left empty are dropped.
-
-    Stems are computed once per distinct word in an Arrow batch and joined back.
+def chunk_metrics(tagged: DataFrame, gold: str = "iob", predicted: str = "iob_pred", sentence: Sequence[str] = SENTENCE) -> DataFrame:
+    """One row: words, phrases on both sides, tag accuracy, and phrase precision, recall and F-score.
+
+    A predicted phrase is right if a gold one has the same first and last word.
     """
-    words = phrases.select("*", F.posexplode(F.split("phrase", " ")).alias("pos", "w"))
-    kept = words.where(F.length("w").between(2, 40) & ~F.lower("w").isin(StopWordsRemover.loadDefaultStopWords("english"))).withColumn("lw", F.lower("w"))
-    vocab = kept.select("lw").distinct()
+    phrases = [iob_phrases(tagged, c, sentence).select(*sentence, "start", "end", F.lit(c == gold).alias("is_gold"), F.lit(c == predicted).alias("is_predicted"))
+               for c in (gold, predicted)]
+    both = phrases[0].union(phrases[1]).groupBy(*sentence, "start", "end").agg(F.max("is_gold").alias("g"), F.max("is_predicted").alias("p"))
+    counts = both.agg(F.count_if("g").alias("n_gold"), F.count_if("p").alias("n_predicted"), F.count_if(F.col("g") & F.col("p")).alias("n_correct"))
+    words = tagged.agg(F.count("*").alias("n_words"), F.avg((F.col(gold) == F.col(predicted)).cast("double")).alias("tag_accuracy"))
+    share = lambda a, b: F.when(b != 0, a / b)
+    scored = words.crossJoin(counts).select(
+        "n_words", "n_gold", "n_predicted", "n_correct", "tag_accuracy", share(F.col("n_correct"), F.col("n_predicted")).alias("precision"),
+        share(F.col("n_correct"), F.col("n_gold")).alias("recall"))
+    return scored.withColumn("f_score", share(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
+
+
+def tag_run_phrases(tagged: DataFrame, tags: str = "^[CDJNP]", sentence: Sequence[str] = SENTENCE) -> DataFrame:
+    """The longest runs of neighbouring words whose tags all match a pattern, as phrases.
+
+    Within a run, a word's place grows as fast as its rank among the matching
+    words of the sentence, so their difference names the run.
+    """
+    kept = tagged.where(F.col("tag").rlike(tags))
+    run = F.col("word_idx") - F.row_number().over(_sentence_window(sentence))
+    return kept.withColumn("run", run).groupBy(*sentence, "run").agg(
+        F.min("word_idx").alias("first_word_idx"), F.count("*").cast("int").alias("n_words"),
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("word_idx", "word"))), lambda x: x["word"]), " ").alias("phrase")).drop("run")
 
-    def stem_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield pdf.assign(stem=[LEMMAS.get(w, light_stem(w)) for w in pdf["lw"]])
 
-    stems = vocab.mapInPandas(stem_batches, "lw string, stem string")
-    normal = kept.join(stems, "lw")
+def normalize_phrases(phrases: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Keeps non-stopwords of 2-40 characters, lower-cases them, reduces them to stems and
+    base forms and joins them with spaces; phrases left empty are dropped.
+
+    Stems are computed once per distinct word and joined back.
+    """
+    words = phrases.select("*", F.posexplode(F.split("phrase", " ")).alias("pos", "w"))
+    kept = words.where(is_term_length(F.col("w")) & ~F.lower("w").isin(StopWordsRemover.loadDefaultStopWords("english"))).withColumn("lw", F.lower("w"))
+    terms = with_terms(kept.select("lw").distinct(), lexicon, "lw")
     key = [c for c in phrases.columns if c != "phrase"]
-    return (normal.groupBy(*key).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "stem"))), lambda x: x["stem"]),
-                     " ").alias("normalized"))
+    return (kept.join(terms, "lw").groupBy(*key).agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "term"))), lambda x: x["term"]), " ").alias("normalized"))
             .where(F.col("normalized") != ""))
