@@ -43,6 +43,11 @@ def asr_recognition_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.events_of_kind(_events(spark, data_dir), "result")
 
 
+def asr_recognition_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recognition start with its end on the same channel, to find slow and unfinished recognitions."""
+    return logs.recognition_turns(asr_start_events(spark, data_dir), asr_end_events(spark, data_dir))
+
+
 def today_yyyymmdd() -> int:
     return int(datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d"))
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from carelens.functions.columns import logistic, parse_decimal
 from carelens.operators.features import DAY_SPLITS, MONEY_SPLITS, feature_domains
 from carelens.operators.prep import split_rows
+from carelens.operators.trees import score_from_nodes
 from carelens.plans.billing_frame import (CALL_FEATURES_SQL, CATEGORY_COLUMNS, DAY_COLUMNS,
-                                          DEMOGRAPHIC_COLUMNS, MONEY_COLUMNS, call_features,
+                                          DEMOGRAPHIC_COLUMNS, MONEY_COLUMNS, billing_model_frame, call_features,
                                           distinct_calls)
 from carelens.sources.tables import read_table
 
@@ -147,6 +148,11 @@ def call_train_test_split(spark: SparkSession, data_dir: str, weights=(0.8, 0.2)
     return split_rows(df, list(weights), "call_id", seed, ["train", "test"])
 
 
+def score_calls_from_nodes(spark: SparkSession, data_dir: str, nodes: DataFrame) -> DataFrame:
+    """Scores each billing call from a table of tree nodes; a call with two demographic rows gets their mean score."""
+    return score_from_nodes(billing_model_frame(spark, data_dir), nodes, ["call_id"]).groupBy("call_id").agg(F.avg("score").alias("score"))
+
+
 def score_from_table(frame: DataFrame, coefficients: DataFrame, key: str = "call_id") -> DataFrame:
     """Logistic score from a (feature, coefficient) table; 'intercept' is the constant term.
 

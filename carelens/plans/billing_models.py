@@ -9,7 +9,7 @@ evaluates with the distributed evaluation operators.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +18,7 @@ from carelens.operators import evaluation as ev
 from carelens.operators.features import indexed_stages, propensity_stages
 from carelens.operators.models import feature_slot_names, save_and_reload, sized, spread
 from carelens.operators.prep import random_folds, split_rows
+from carelens.operators.trees import forest_nodes, score_from_nodes
 from carelens.plans.billing_frame import (CATEGORY_COLUMNS, DAY_COLUMNS, DEMOGRAPHIC_COLUMNS,
                                           FLAG_COLUMNS, MONEY_COLUMNS, TIME_COLUMNS,
                                           billing_model_frame)
@@ -180,14 +181,19 @@ def billing_boosted_trees_auc(spark: SparkSession, data_dir: str, iterations: in
 TREE_NUMERICS = MONEY_COLUMNS + DAY_COLUMNS + FLAG_COLUMNS + DEMOGRAPHIC_COLUMNS + TIME_COLUMNS
 
 
+def forest_pipeline(seed: int = 42) -> Pipeline:
+    """Random forest on indexed categories and numerics."""
+    rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40, maxDepth=8, maxBins=32,
+                                impurity="entropy", featureSubsetStrategy="onethird", seed=seed)
+    return Pipeline(stages=indexed_stages(CATEGORY_COLUMNS, TREE_NUMERICS) + [rf])
+
+
 def billing_forest_importance(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Random forest on indexed categories and numerics; importances summed per source column."""
+    """Importances of a random forest, summed per source column."""
     frame = labelled_frame(spark, data_dir)
     train, _ = train_test(frame, 0.8, seed)
     train = spread(train).persist()
-    rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40, maxDepth=8, maxBins=32,
-                                impurity="entropy", featureSubsetStrategy="onethird", seed=seed)
-    model = Pipeline(stages=indexed_stages(CATEGORY_COLUMNS, TREE_NUMERICS) + [rf]).fit(train)
+    model = forest_pipeline(seed).fit(train)
     slots = feature_slot_names(model.transform(train.limit(1)), "features")
     source = [s[:-4] if s.endswith("_idx") else s for s in slots]
     totals: dict[str, float] = {}
@@ -198,6 +204,51 @@ def billing_forest_importance(spark: SparkSession, data_dir: str, seed: int = 42
                                  "feature string, importance double, rank int")
 
 
+def billing_forest_export_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """Fits the forest on all calls and saves it as a table of tree nodes.
+
+    Every call is then scored from the saved nodes alone. If any score differs
+    from the fitted forest's probability, the export fails.
+    """
+    frame = spread(labelled_frame(spark, data_dir)).persist()
+    model = forest_pipeline(seed).fit(frame)
+    base = out_dir or scratch_path(spark, "billing-forest")
+    forest = model.stages[-1]
+    forest.write().overwrite().save(f"{base}/model")
+    slots = feature_slot_names(model.transform(frame.limit(1)), "features")
+    levels = dict(zip(CATEGORY_COLUMNS, model.stages[0].labelsArray))
+    nodes = forest_nodes(spark, f"{base}/model", [s.removesuffix("_idx") for s in slots], levels)
+    nodes = spark.read.schema(nodes.schema).parquet(write_parquet(nodes, f"{base}/nodes", mode="overwrite"))
+
+    fitted = model.transform(frame).withColumn("fitted", class_probability("probability", 1))
+    worst = score_from_nodes(fitted, nodes, ["fitted"]).agg(F.max(F.abs(F.col("score") - F.col("fitted")))).first()[0]
+    frame.unpersist()
+    if worst is not None and worst > 1e-9:
+        raise ValueError(f"scores from the node table differ from the forest's by up to {worst}")
+    return nodes
+
+
+def billing_perceptron_metrics(spark: SparkSession, data_dir: str, hidden: int = 53, seed: int = 1234) -> DataFrame:
+    """Multilayer perceptron on the propensity features; confusion counts and weighted measures of held-out calls.
+
+    The feature stages are fitted first, on the training calls, and their
+    result sets the width of the input layer.
+    """
+    train, test = train_test(labelled_frame(spark, data_dir))
+    train = train.persist()
+    features = Pipeline(stages=propensity_stages(CATEGORY_COLUMNS, MONEY_COLUMNS, DAY_COLUMNS, PLAIN_NUMERICS)).fit(train)
+    prepared = features.transform(train).select("features", "label").persist()
+    width = len(feature_slot_names(prepared, "features"))
+    mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="label", layers=[width, hidden, 2], maxIter=500, tol=1e-5,
+                                         blockSize=128, seed=seed)
+    predicted = mlp.fit(prepared).transform(features.transform(test)).select(LABEL, F.col("prediction").cast("int").alias("predicted"))
+    result = ev.weighted_confusion(predicted, LABEL, "predicted").persist()
+    result.count()
+    prepared.unpersist()
+    train.unpersist()
+    return result
+
+
 def dummy_standard_features(train: DataFrame, rows: list[DataFrame], out: str = "features") -> list[DataFrame]:
     """Every category level as a 0/1 slot plus numerics centred and divided by their
     population deviation, all fitted on ``train`` and applied to each of ``rows``."""

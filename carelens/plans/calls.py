@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carelens.operators import calls as cl
 from carelens.session import scratch_path
 from carelens.sources.archives import read_archives
-from carelens.sources.tables import read_table, write_parquet
+from carelens.sources.tables import read_table, write_csv, write_parquet
 
 
 def members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,12 @@ def call_node_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.node_flags(members(spark, data_dir), node_codes(spark, data_dir))
 
 
+def ivr_path_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Moves of callers between IVR nodes as edges of a layered flow graph, also written as CSV for a flow diagram."""
+    path = write_csv(cl.path_flows(members(spark, data_dir)), out_dir or scratch_path(spark, "path-flows"), mode="overwrite")
+    return spark.read.schema("step int, source string, target string, n_calls long").option("header", True).csv(path)
+
+
 def call_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelled row per call: call_id, tier1, sales_flag and the toggle map."""
     return cl.tier_one(calls_merged(spark, data_dir))

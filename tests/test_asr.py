@@ -3,6 +3,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from carelens.operators import logs
 from carelens.plans import asr
@@ -194,3 +195,25 @@ def test_stream_resumes_without_loss_or_duplicates(spark, sf01, tmp_path):
     assert total.drop("load_date").exceptAll(batch.drop("yyyymmdd")).count() == 0
     assert batch.drop("yyyymmdd").exceptAll(total.drop("load_date")).count() == 0
     assert spark.read.parquet(rej).count() == spark.read.parquet(str(tmp_path / "br")).count()
+
+
+def test_recognition_turns_across_hours_and_ties(spark):
+    day = "20260105"
+    starts = [("s", "a", day + t) for t in ("095959900", "095959900", "100000000", "120000000", "130000000", "235959000")] + [("s", "b", day + "090000000"), ("s", "a", day + "250000000")]
+    ends = [("s", "a", day + t, e) for t, e in (("080000000", "early"), ("095959900", "b"), ("095959900", "a"), ("095959950", "later"), ("113000000", "x"), ("130000000", "y"))]
+    ends += [("s", "a", "20260107000000001", "z"), ("t", "b", day + "090000001", "other"), ("s", "b", "20260231000000000", "no day")]
+    got = logs.recognition_turns(spark.createDataFrame(starts, "server string, chan string, time string"),
+                                 spark.createDataFrame(ends, "server string, chan string, time string, endr string")).collect()
+    assert sorted((r.chan, r.start_time[8:], r.end_time and r.end_time[6:], r.endr, r.duration_ms) for r in got) == [
+        ("a", "095959900", "05095959900", "a", 0), ("a", "100000000", "05113000000", "x", 5_400_000), ("a", "120000000", None, None, None),
+        ("a", "130000000", "05130000000", "y", 0), ("a", "235959000", "07000000001", "z", 86_401_001), ("b", "090000000", None, None, None)]
+
+
+def test_recognition_turns_of_a_busy_channel(spark):
+    # One made-up channel with 40,000 turns of 7 seconds; every third has no end.
+    moment = lambda seconds: F.date_format(F.timestamp_seconds(F.lit(1_767_225_600) + seconds), "yyyyMMddHHmmssSSS")
+    turns = spark.range(40_000).select(F.lit("s").alias("server"), F.lit("c").alias("chan"), "id")
+    starts = turns.withColumn("time", moment(F.col("id") * 10))
+    ends = turns.where("id % 3 != 0").withColumn("time", moment(F.col("id") * 10 + 7)).withColumn("endr", F.lit("e"))
+    got = logs.recognition_turns(starts, ends)
+    assert {r.duration_ms: r["count"] for r in got.groupBy("duration_ms").count().collect()} == {7000: 26_666, None: 13_334}

@@ -1,5 +1,8 @@
+from collections import Counter
+
 import pytest
 
+from carelens.operators import calls as cl
 from carelens.plans import calls
 from tests.oracle import assert_same, duck
 
@@ -85,3 +88,13 @@ def test_toggle_optimizer_enumerates_or_searches(spark, sf001):
         assert {r.toggle_key: r.modal_value for r in rows} == modes
         assert all(1 >= r.best_probability >= r.modal_probability >= 0 for r in rows)
     assert every[0].best_probability >= some[0].best_probability - 1e-9
+
+
+def test_path_flows_equal_brute_force(spark, sf001, odd):
+    for data in (sf001, odd):
+        records = cl.parse_records(calls.members(spark, data).distinct()).select("call_id", "archive", "member_idx", "node").distinct().collect()
+        paths = {}
+        for r in sorted(records, key=lambda r: (r.archive, r.member_idx)):
+            paths.setdefault(r.call_id, []).append(r.node)
+        want = Counter((k, a, b) for p in paths.values() for k, (a, b) in enumerate(zip(p, p[1:]), 1))
+        assert {(r.step, r.source, r.target): r.n_calls for r in calls.ivr_path_flows(spark, data).collect()} == want
