@@ -11,7 +11,7 @@ from carelens.llm.storage import keep
 from carelens.operators.ranking import ordered_prefix
 
 #: Levels of the tree that one block holds; a block has at most 2 ** BLOCK_LEVELS nodes at its lowest level.
-BLOCK_LEVELS = 9
+BLOCK_LEVELS = 6
 
 Step = "array<struct<left string, right string>>"
 
