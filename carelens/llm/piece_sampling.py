@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from carelens.llm import textscan
 
 #: Characters of a chunk whose lattices are built together; a longer word is one part by itself.
-PART_CHARACTERS = 1 << 18
+PART_CHARACTERS = 1 << 21
 #: After so many characters of a word, the sums of its last places are brought back to about 1.
-RESCALE_EVERY = 8
+RESCALE_EVERY = 24
 
 _STEP, _UNIT = textscan.random_words(17, 2) | np.uint64(1)
 
@@ -196,7 +196,7 @@ def _segment(model: str, sharpness: float, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = lattice(model, sharpness)
         for batch in batches:
-            for row, data, offsets in textscan.text_chunks(batch.column(1)):
+            for row, data, offsets in textscan.text_chunks(batch.column(1), 2 * textscan.CHUNK_BYTES):
                 keys = batch.column(0).slice(row, len(offsets) - 1)
                 spaced = np.insert(data, offsets[:-1], 0x20)
                 _, points, at = textscan.code_points(spaced, offsets + np.arange(len(offsets)))
