@@ -121,8 +121,9 @@ def merkle_manifest(rows: DataFrame, columns: Sequence[str], group_col: str = "l
             row_digest([F.col(c) for c in columns]).alias("digest"), F.col(id_col).alias("id"), F.struct(F.lit(0), *carry).alias("carried")).alias("node")), "leaves")
     sizes = keep(leaves.groupBy("tree").agg(F.count("*").alias("size")), "sizes")
     n_groups, largest, total = sizes.agg(F.count("*"), F.max("size"), F.sum("size")).first()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranked = ordered_prefix(leaves.select("*", F.col("node.id").isNotNull().alias("known"), F.coalesce("node.id", F.lit(0)).alias("id"), "node.digest"),
-                            ["known", "id", "digest"], ["tree"], n_rows=total or 0)
+                            ["known", "id", "digest"], ["tree"], n_rows=total or 0, rows_per_range=min(2_000_000, -(-(total or 1) // partitions)))
     rounds = _rounds(ranked.join(sizes, "tree").select("tree", "size", (F.col("rank") - 1).alias("rank"), "node"), largest or 0)
 
     groups = ordered_prefix(rounds[-1].select("tree", "node.digest"), ["tree"], n_rows=n_groups)
