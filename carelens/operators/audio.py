@@ -122,17 +122,17 @@ def band_features(spec: DataFrame, widths=(1000, 10000)) -> DataFrame:
 def frame_signal(decoded: DataFrame, size: int = FRAME) -> DataFrame:
     """Whole non-overlapping frames of ``size`` samples times a Blackman window."""
     ok = decoded.where((F.col("status") == "ok") & (F.col("n_samples") >= size))
-    idx = F.explode(F.sequence(F.lit(0), F.floor(F.col("n_samples") / size).cast("int") - 1)).alias("frame_idx")
-    framed = ok.select("clip_id", "sample_rate", "samples", idx)
+    # The clip is cut into frames first, so that no row carries more than its own frame.
+    cut = F.transform(F.sequence(F.lit(0), F.floor(F.col("n_samples") / size).cast("int") - 1), lambda i: F.slice("samples", i * size + 1, size))
+    framed = ok.select("clip_id", "sample_rate", F.posexplode(cut).alias("frame_idx", "piece"))
     m = size - 1
 
     def window(x, i):
         return x * (F.lit(0.42) - F.lit(0.5) * F.cos(F.lit(2 * np.pi) * i / m)
                     + F.lit(0.08) * F.cos(F.lit(4 * np.pi) * i / m))
 
-    piece = F.slice("samples", F.col("frame_idx") * size + 1, size)
     return framed.select("clip_id", F.col("frame_idx").cast("int").alias("frame_idx"), "sample_rate",
-                         F.transform(piece, window).alias("samples"))
+                         F.transform("piece", window).alias("samples"))
 
 
 def _peak_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

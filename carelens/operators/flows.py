@@ -2,14 +2,12 @@
 
 Many independent graphs live in one table, keyed by ``graph_id``. Per-node
 measures are aggregations; layering and tree roll-ups are driver loops of
-distributed joins whose number of rounds is the graph depth, with lineage
-cut by checkpoints each round.
+distributed joins with lineage cut by checkpoints each round. Pointer jumping
+keeps the number of rounds small in deep graphs.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -130,36 +128,60 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def peel_layers(edges: DataFrame, reverse: bool = False) -> DataFrame:
-    """Longest-path depth of every node by repeated removal of nodes without incoming edges.
+def _jump(rows: DataFrame, n_nodes: int, combine) -> DataFrame:
+    """Doubles the reach of every row's pointer ``up`` until it leaves the graph.
+
+    After k rounds a pointer spans 2 ** k nodes, so a path of any length takes
+    the logarithm of the number of nodes. ``combine`` gets the rows and the same rows by the
+    node that is pointed at, and returns the next rows. Pointers that are left
+    at the end go round a circle.
+    """
+    rows = _checkpointed(rows)
+    for _ in range(n_nodes.bit_length() + 1):
+        if rows.where("up is not null").isEmpty():
+            break
+        rows = _checkpointed(combine(rows))
+    return rows
+
+
+def peel_layers(edges: DataFrame) -> DataFrame:
+    """Longest-path depth of every node; nodes on or behind a directed cycle get NULL.
 
-    A node removed in round r has depth r: sources in round 0, any other node
-    one round after its last predecessor. Nodes on or behind a directed cycle
-    (self-loops included) are never removed and get NULL. With ``reverse`` the
-    edges are flipped, giving the height above the deepest leaf instead.
-    One distributed round per layer; each round's state is checkpointed.
+    A node with one predecessor lies one layer behind it, so runs of such nodes
+    are first skipped by pointer jumping. What remains are the sources and the
+    nodes where edges meet: each gets its depth as soon as all its predecessors
+    have theirs. There are as many rounds as meeting nodes on a path, and the
+    state of each is checkpointed, so no plan grows with the depth.
     """
-    s, t = ("target", "source") if reverse else ("source", "target")
-    e = edges.select(G, F.col(s).alias("u"), F.col(t).alias("v")).distinct()
+    e = _checkpointed(edges.select(G, F.col("source").alias("u"), F.col("target").alias("v")).distinct())
     nodes = e.select(G, F.col("u").alias("node")).union(e.select(G, F.col("v").alias("node"))).distinct()
-    remaining = _checkpointed(nodes)
-    live = _checkpointed(e)
-    rounds = []
-    for r in count():
-        # Each round's free nodes derive from checkpointed state, so caching them is enough.
-        free = remaining.join(live.select(G, F.col("v").alias("node")), [G, "node"], "left_anti") \
-            .withColumn("layer", F.lit(r)).persist()
-        if free.isEmpty():
-            free.unpersist()
+    before = e.groupBy(G, F.col("v").alias("node")).agg(F.count("*").alias("n_before"), F.min("u").alias("only"))
+    begun = nodes.join(before, [G, "node"], "left").select(
+        G, "node", F.when(F.col("n_before") == 1, F.col("only")).alias("up"), F.when(F.col("n_before") == 1, F.col("only")).otherwise(F.col("node")).alias("anchor"),
+        (F.col("n_before") == 1).cast("long").alias("behind"), F.col("n_before").isNull().alias("is_source"))
+
+    def skip(rows: DataFrame) -> DataFrame:
+        far = rows.select(G, F.col("node").alias("up"), F.col("up").alias("next"), F.col("anchor").alias("far"), F.col("behind").alias("more"))
+        return rows.join(far, [G, "up"], "left").select(G, "node", F.col("next").alias("up"), F.coalesce("far", "anchor").alias("anchor"),
+                                                        (F.col("behind") + F.coalesce("more", F.lit(0))).alias("behind"), "is_source")
+
+    placed = _jump(begun.withColumn("behind", F.coalesce("behind", F.lit(0))), nodes.count(), skip)
+    meeting = placed.where("node = anchor")
+    links = _checkpointed(e.join(meeting.select(G, F.col("node").alias("v")), [G, "v"]).join(
+        placed.select(G, F.col("node").alias("u"), "anchor", "behind", F.col("up").isNotNull().alias("circle")), [G, "u"])
+        .select(G, "v", "anchor", (F.col("behind") + 1).alias("behind"), "circle"))
+    depths = _checkpointed(meeting.select(G, "node", F.when(F.col("is_source"), F.lit(0).cast("long")).alias("depth")))
+    left = depths.where("depth is null").count()
+    while left:
+        known = links.join(depths.withColumnRenamed("node", "anchor"), [G, "anchor"], "left").groupBy(G, F.col("v").alias("node")).agg(
+            F.max(F.col("depth") + F.col("behind")).alias("found"), F.max(F.col("depth").isNull() | F.col("circle")).alias("open"))
+        depths = _checkpointed(depths.join(known, [G, "node"], "left").select(
+            G, "node", F.coalesce("depth", F.when(~F.col("open"), F.col("found"))).alias("depth")))
+        left, last = depths.where("depth is null").count(), left
+        if left == last:
             break
-        rounds.append(free)
-        remaining = _checkpointed(remaining.join(free.select(G, "node"), [G, "node"], "left_anti"))
-        live = _checkpointed(live.join(free.select(G, F.col("node").alias("u")), [G, "u"], "left_anti"))
-    done = None
-    for free in rounds:
-        done = free if done is None else done.unionByName(free)
-    layered = nodes.join(done, [G, "node"], "left") if done is not None else nodes.withColumn("layer", F.lit(None))
-    return layered.select(G, "node", F.col("layer").cast("int").alias("layer"))
+    return placed.join(depths.withColumnRenamed("node", "anchor"), [G, "anchor"], "left").select(
+        G, "node", F.when(F.col("up").isNull(), F.col("depth") + F.col("behind")).cast("int").alias("layer"))
 
 
 def node_layers(edges: DataFrame) -> DataFrame:
@@ -181,24 +203,19 @@ def roll_up_weights(edges: DataFrame) -> DataFrame:
     any other edge the sum of its target's rolled outgoing edges.
 
     Graphs with a cycle, a self-loop or a node with two incoming edges give no rows.
-    Nodes are resolved bottom-up, one height level per round.
+    Pointer jumping adds up all weights below a node, at any depth.
     """
-    indeg = edges.groupBy(G, "target").agg(F.count(F.lit(1)).alias("_in"))
-    bad_in = indeg.where(F.col("_in") > 1).select(G).distinct()
-    height = peel_layers(edges, reverse=True)
-    cyclic = height.where(F.col("layer").isNull()).select(G).distinct()
-    ok_edges = edges.join(bad_in.unionByName(cyclic), G, "left_anti").select(
-        G, "source", "target", F.coalesce("value", F.lit(0.0)).alias("value"))
-    h = height.join(ok_edges.select(G).distinct(), G, "left_semi")
-    ok_edges = _checkpointed(ok_edges)
-    leaf_w = ok_edges.join(h.where(F.col("layer") == 0).select(G, F.col("node").alias("target")), [G, "target"], "left_semi")
-    totals = _checkpointed(leaf_w.select(G, F.col("target").alias("node"), F.col("value").alias("total")))
-    max_h = h.agg(F.max("layer")).first()[0]
-    for level in range(1, (max_h or 0) + 1):
-        parents = h.where(F.col("layer") == level).select(G, F.col("node").alias("source"))
-        kids = ok_edges.join(parents, [G, "source"], "left_semi").join(
-            totals.select(G, F.col("node").alias("target"), "total"), [G, "target"])
-        new = kids.groupBy(G, F.col("source").alias("node")).agg(F.sum("total").alias("total"))
-        totals = _checkpointed(totals.unionByName(new))
-    return ok_edges.join(totals.select(G, F.col("node").alias("target"), F.col("total").alias("rolled_value")),
-                         [G, "target"]).select(G, "source", "target", "rolled_value")
+    shared = edges.groupBy(G, "target").agg(F.count("*").alias("n")).where("n > 1").select(G).distinct()
+    inner = edges.select(G, F.col("source").alias("target")).distinct().withColumn("inner", F.lit(True))
+    begun = edges.join(shared, G, "left_anti").join(inner, [G, "target"], "left").select(
+        G, F.col("target").alias("node"), "source", F.col("source").alias("up"), F.when(F.col("inner").isNull(), F.coalesce("value", F.lit(0.0))).otherwise(0.0).alias("total"))
+
+    def gather(rows: DataFrame) -> DataFrame:
+        below = rows.where("up is not null").groupBy(G, F.col("up").alias("node")).agg(F.sum("total").alias("more"))
+        far = rows.select(G, F.col("node").alias("up"), F.col("up").alias("next"))
+        return rows.join(below, [G, "node"], "left").join(far, [G, "up"], "left").select(
+            G, "node", "source", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"))
+
+    rolled = _jump(begun, edges.count(), gather)
+    circles = rolled.where("up is not null").select(G).distinct()
+    return rolled.join(circles, G, "left_anti").select(G, "source", F.col("node").alias("target"), F.col("total").alias("rolled_value"))

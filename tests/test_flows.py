@@ -103,3 +103,13 @@ def test_node_link_and_matrix_readers(spark, tmp_path):
     wide = spark.createDataFrame([(7, "x", "1,200", "-"), (7, "y", "0", " 3 ")], "graph_id long, target string, `a.b` string, c string")
     got = sorted(tuple(r) for r in flows.matrix_edges(wide).collect())
     assert got == [(7, "a b", "x", 1200.0), (7, "c", "y", 3.0)]
+
+
+def test_chain_of_ten_thousand_nodes(spark):
+    n = 10_000
+    rows = [(1, f"n{i}", f"n{i + 1}", 2.0) for i in range(n)] + [(1, "n0", "leaf", 3.0), (2, "a", "b", 1.0), (2, "b", "c", 1.0), (2, "c", "b", 1.0), (2, "c", "d", 1.0)]
+    edges = _edges(spark, rows)
+    layers = {(r.graph_id, r.node): r.layer for r in fl.node_layers(edges).collect()}
+    assert layers == {(1, f"n{i}"): i for i in range(n + 1)} | {(1, "leaf"): n} | {(2, x): None for x in "abcd"}
+    rolled = {(r.source, r.target): r.rolled_value for r in fl.roll_up_weights(edges).collect()}
+    assert rolled == {(f"n{i}", f"n{i + 1}"): 2.0 for i in range(n)} | {("n0", "leaf"): 3.0}
