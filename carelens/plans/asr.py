@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carelens.operators import logs
 from carelens.session import scratch_path
-from carelens.sources.tables import append_dated, read_table
+from carelens.sources.tables import append_dated, read_table, write_parquet
 
 EVENT_COLUMN_NAMES = [c for c, _ in logs.EVENT_COLUMNS]
 
@@ -45,7 +45,10 @@ def asr_recognition_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asr_recognition_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recognition start with its end on the same channel, to find slow and unfinished recognitions."""
-    return logs.recognition_turns(asr_start_events(spark, data_dir), asr_end_events(spark, data_dir))
+    events = _events(spark, data_dir).where(F.col("kind").isin("start", "end")).select("kind", "server", "chan", "time", "endr")
+    # Written once, so that the costly parsing runs once and not again in every later expression.
+    events = spark.read.parquet(write_parquet(events, scratch_path(spark, "recognition-events")))
+    return logs.recognition_turns(events.where("kind = 'start'"), events.where("kind = 'end'"))
 
 
 def today_yyyymmdd() -> int:

@@ -217,3 +217,12 @@ def test_recognition_turns_of_a_busy_channel(spark):
     ends = turns.where("id % 3 != 0").withColumn("time", moment(F.col("id") * 10 + 7)).withColumn("endr", F.lit("e"))
     got = logs.recognition_turns(starts, ends)
     assert {r.duration_ms: r["count"] for r in got.groupBy("duration_ms").count().collect()} == {7000: 26_666, None: 13_334}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_recognition_turns_of_the_logs(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    turns = asr.asr_recognition_turns(spark, data)
+    starts = asr.asr_start_events(spark, data).persist().where(logs.millisecond_of(F.col("time")).isNotNull()).select("server", "chan", "time").distinct()
+    assert turns.count() == starts.count() == turns.select("server", "chan", "start_time").distinct().count() > 0
+    assert turns.where("duration_ms < 0").count() == 0
