@@ -1,256 +1,161 @@
-"""Seasonal ARIMA(p,0,q)(0,1,0) selection and forecasts for many series at once.
+"""Seasonal ARIMA(p,0,q)(0,1,0) models of many weekly series.
 
-Each series (one store and item) is one group of ``applyInPandas``; a series
-holds one row per week, so a group is bounded by the number of weeks and the
-work spreads over series. Inside a group the seasonally differenced series
-is fitted for every order with NumPy by conditional least squares
-(Hannan-Rissanen start, Gauss-Newton refinement), with and without drift;
-non-stationary or non-invertible fits are rejected and the lowest AIC wins.
-When no model fits, the seasonal naive model is used and the status says so.
+Every candidate order of every series is a row of its own, so the fits spread
+over all tasks. Choosing the best candidate, the history and the future weeks
+are DataFrame steps; Python only fits one candidate to one series.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carelens.operators.forecast import Z80, Z95, next_week_label
 
 PERIOD = 52
-HORIZON = 52
-Z80 = 1.281552
-Z95 = 1.959964
+MAX_ORDER = 3
 
-ORDER_SCHEMA = ("store_nbr int, item_nbr int, n int, p int, q int, drift boolean, aic double, sigma2 double, "
-                "ar array<double>, ma array<double>, mean double, status string")
 
+def inverse_filter(ma: np.ndarray, n: int) -> np.ndarray:
+    """Weights of the current and earlier values that undo a moving average of up to three terms."""
+    a, b, c = np.append(ma, np.zeros(MAX_ORDER - len(ma))).tolist()
+    out = [0.0, 0.0, 1.0]
+    for _ in range(n - 1):
+        out.append(-a * out[-1] - b * out[-2] - c * out[-3])
+    return np.array(out[2:n + 2])
 
-def _residuals(w: np.ndarray, ar: np.ndarray, ma: np.ndarray, mu: float, start: int) -> np.ndarray:
-    """Conditional residuals from ``start`` on (earlier residuals taken as zero).
 
-    The autoregressive part is one vectorised product; only the moving-average
-    recursion runs element by element, on plain floats.
-    """
-    x = w - mu
-    n, p, q = len(w), len(ar), len(ma)
-    if start >= n:
-        return np.zeros(0)
-    u = x[start:].copy()
-    for i in range(p):
-        u -= ar[i] * x[start - 1 - i:n - 1 - i]
-    if q == 0:
-        return u
-    th = [float(v) for v in ma]
-    e = [0.0] * start
-    for t, ut in enumerate(u.tolist()):
-        k = start + t
-        acc = ut
-        for j in range(q):
-            acc -= th[j] * e[k - 1 - j]
-        e.append(acc)
-    return np.asarray(e[start:])
+def one_step_errors(x: np.ndarray, ar: np.ndarray, ma: np.ndarray, start: int) -> np.ndarray:
+    """Errors of predicting each value of ``x`` from ``start`` on; errors before that count as zero."""
+    rest = x[start:] - sum(c * x[start - 1 - i:len(x) - 1 - i] for i, c in enumerate(ar))
+    return np.convolve(inverse_filter(ma, len(rest)), rest)[:len(rest)] if len(ma) else rest
 
 
-def _roots_ok(coefs: np.ndarray, sign: float) -> bool:
-    if len(coefs) == 0 or not np.any(coefs):
-        return True
-    poly = np.concatenate([[1.0], sign * coefs])
-    roots = np.roots(poly[::-1])
-    return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
+def is_stable(coefs: np.ndarray, rate: float = 0.9999) -> bool:
+    """Whether ``x[t] = sum(coefs[i] * x[t - 1 - i])`` dies out, in the long run by ``rate`` or faster a step."""
+    n = len(coefs)
+    return n == 0 or bool(np.abs(np.linalg.eigvals(np.vstack([coefs, np.eye(n)[:-1]]))).max() < rate)
 
 
-def fit_arma(w: np.ndarray, p: int, q: int, drift: bool, start: int = 3, iters: int = 10):
-    """Conditional least squares ARMA(p, q) on ``w`` from a common start index.
+def fit_arma(w: np.ndarray, p: int, q: int, drift: bool, steps: int = 20) -> tuple | None:
+    """(ar, ma, mean, error variance, errors used) of the least-squares fit.
 
-    Returns (ar, ma, mean, sigma2, n_eff) or None when the fit is not
-    stationary and invertible or the series is too short.
+    Gauss-Newton steps are halved until the errors shrink and the model is
+    stationary and invertible. There is no fit for too few values, or when the
+    best one is all but non-stationary or non-invertible. All orders predict the same values, so their
+    likelihoods compare.
     """
-    n = len(w)
-    k = p + q + (1 if drift else 0)
-    if n - start <= k + 2:
+    start = MAX_ORDER if len(w) > MAX_ORDER + 2 else 0
+    if len(w) - start <= (p + q + drift + 2 if p + q + drift else 0):
         return None
-    mu = float(w.mean()) if drift else 0.0
-    m = min(10, max(p, q) + 4)
-    if q > 0 and n > m + 5:
-        xa = np.column_stack([w[m - 1 - i:n - 1 - i] - mu for i in range(m)])
-        phi, *_ = np.linalg.lstsq(xa, w[m:] - mu, rcond=None)
-        e0 = np.zeros(n)
-        e0[m:] = (w[m:] - mu) - xa @ phi
-    else:
-        e0 = np.zeros(n)
-    s = max(start, m if q > 0 else start)
-    cols = [w[s - 1 - i:n - 1 - i] - mu for i in range(p)] + [e0[s - 1 - j:n - 1 - j] for j in range(q)]
-    theta = np.zeros(p + q)
-    if q == 0 and drift and p > 0:
-        # Pure autoregression with a mean: one least-squares fit with a constant is the exact CSS fit.
-        xm = np.column_stack([np.ones(n - s)] + [w[s - 1 - i:n - 1 - i] for i in range(p)])
-        sol, *_ = np.linalg.lstsq(xm, w[s:], rcond=None)
-        theta = sol[1:]
-        denom = 1.0 - theta.sum()
-        mu = float(sol[0] / denom) if abs(denom) > 1e-12 else mu
-    elif cols:
-        xm = np.column_stack(cols)
-        theta, *_ = np.linalg.lstsq(xm, w[s:] - mu, rcond=None)
-    params = np.concatenate([theta, [mu]]) if drift else theta.copy()
-
-    def resid(par):
-        ar, ma = par[:p], par[p:p + q]
-        mean = par[-1] if drift else 0.0
-        return _residuals(w, ar, ma, mean, start)
 
-    with np.errstate(over="ignore", invalid="ignore"):
-        return _refine(w, p, q, drift, params, resid, iters)
-
-
-def _refine(w, p, q, drift, params, resid, iters):
-    r = resid(params)
-    if q == 0:
-        iters = 0
-    for _ in range(iters):
-        if len(params) == 0:
-            break
-        jac = np.empty((len(r), len(params)))
-        for i in range(len(params)):
-            h = 1e-6 * max(1.0, abs(params[i]))
-            step = params.copy()
-            step[i] += h
-            jac[:, i] = (resid(step) - r) / h
-        delta, *_ = np.linalg.lstsq(jac, -r, rcond=None)
-        new = params + delta
-        r_new = resid(new)
-        if not np.all(np.isfinite(r_new)) or (r_new @ r_new) > (r @ r):
+    def errors(par: np.ndarray) -> np.ndarray:
+        return one_step_errors(w - par[-1], par[:p], par[p:p + q], start)
+
+    par = np.append(np.zeros(p + q), w.mean() if drift else 0.0)
+    e = errors(par)
+    for _ in range(steps if p + q + drift else 0):
+        x, n = w - par[-1], len(e)
+        past = [x[start - 1 - i:len(x) - 1 - i] for i in range(p)] + [np.append(np.zeros(j + 1), e)[:n] for j in range(q)]
+        slopes = np.column_stack(past + ([np.full(n, 1 - par[:p].sum())] if drift else []))
+        if q:
+            undo = inverse_filter(par[p:p + q], n)
+            slopes = np.column_stack([np.convolve(undo, s)[:n] for s in slopes.T])
+        move = np.linalg.lstsq(slopes, e, rcond=None)[0]
+        move = move if drift else np.append(move, 0.0)
+        for _ in range(12):
+            if is_stable(par[:p] + move[:p]) and is_stable(-par[p:p + q] - move[p:p + q]):
+                new = errors(par + move)
+                if new @ new < e @ e:
+                    break
+            move = move / 2
+        else:
             break
-        gain = (r @ r) - (r_new @ r_new)
-        params, r = new, r_new
-        if gain <= 1e-8 * max(r @ r, 1e-300):
+        gain = e @ e - new @ new
+        par, e = par + move, new
+        if gain <= 1e-8 * (e @ e):
             break
-        if np.linalg.norm(delta) < 1e-8:
-            break
-    ar, ma = params[:p], params[p:p + q]
-    mean = float(params[-1]) if drift else 0.0
-    if not (_roots_ok(ar, -1.0) and _roots_ok(ma, 1.0)):
-        return None
-    n_eff = len(r)
-    sigma2 = float(r @ r / n_eff)
-    if not np.isfinite(sigma2) or sigma2 <= 0:
+    if not (is_stable(par[:p], 0.99) and is_stable(-par[p:p + q], 0.99)):
         return None
-    return ar, ma, mean, sigma2, n_eff
+    return par[:p], par[p:p + q], float(par[-1]), float(e @ e / len(e)), len(e)
 
 
-def select_order(y: np.ndarray, max_p: int = 3, max_q: int = 3):
-    """The lowest-AIC model among orders up to (max_p, max_q), with and without drift."""
-    if len(y) <= PERIOD + 4:
-        return None
-    w = y[PERIOD:] - y[:-PERIOD]
-    best = None
-    for p in range(max_p + 1):
-        for q in range(max_q + 1):
-            for drift in (False, True):
-                fit = fit_arma(w, p, q, drift)
-                if fit is None:
-                    continue
-                ar, ma, mean, sigma2, n_eff = fit
-                k = p + q + (1 if drift else 0) + 1
-                aic = n_eff * (np.log(2 * np.pi * sigma2) + 1) + 2 * k
-                if best is None or aic < best[0] - 1e-12:
-                    best = (aic, p, q, drift, ar, ma, mean, sigma2)
-    return best
+FIT = "ar array<double>, ma array<double>, mean double, sigma2 double, used int"
+PROJECTION = "errors array<double>, ahead array<double>, growth array<double>"
 
 
-def psi_weights(ar: np.ndarray, ma: np.ndarray, h: int) -> np.ndarray:
-    psi = np.zeros(h)
-    psi[0] = 1.0
-    for j in range(1, h):
-        v = ma[j - 1] if j - 1 < len(ma) else 0.0
-        v += sum(ar[i] * psi[j - 1 - i] for i in range(len(ar)) if j - 1 - i >= 0)
-        psi[j] = v
-    return psi
+def _fit(w: pd.Series, p: pd.Series, q: pd.Series, drift: pd.Series) -> pd.DataFrame:
+    fits = [fit_arma(np.asarray(v, dtype=float), *order) or (None,) * 5 for v, *order in zip(w, p, q, drift)]
+    return pd.DataFrame(fits, columns=["ar", "ma", "mean", "sigma2", "used"]).astype({"used": "Int32"})
 
 
-def forecast_series(y: np.ndarray, model, horizon: int = 52):
-    """Fitted history and future means with 80% and 95% bounds for one series."""
-    n = len(y)
-    fitted = np.full(n, np.nan)
-    if model is None:
-        if n <= PERIOD:
-            return fitted, None
-        fitted[PERIOD:] = y[:-PERIOD]
-        diff = y[PERIOD:] - y[:-PERIOD]
-        sigma2 = float(diff @ diff / len(diff))
-        ar = ma = np.zeros(0)
-        mean = 0.0
-        w = diff
-    else:
-        _, p, q, drift, ar, ma, mean, sigma2 = model
-        w = y[PERIOD:] - y[:-PERIOD]
-        e_full = np.zeros(len(w))
-        e_full[3:] = _residuals(w, ar, ma, mean, 3)
-        w_fit = w - e_full
-        fitted[PERIOD:] = w_fit + y[:-PERIOD]
-    e = np.zeros(len(w))
-    if len(ar) or len(ma):
-        e[3:] = _residuals(w, ar, ma, mean, 3)
-    x = list(w - mean)
-    errs = list(e)
-    fut_w = []
-    for _ in range(horizon):
-        pred = sum(ar[i] * x[-1 - i] for i in range(len(ar))) + sum(
-            ma[j] * errs[-1 - j] for j in range(len(ma)))
-        x.append(pred)
-        errs.append(0.0)
-        fut_w.append(pred + mean)
-    ys = list(y)
-    fut = []
+def project(w: np.ndarray, ar: np.ndarray, ma: np.ndarray, mean: float, horizon: int = PERIOD) -> tuple:
+    """One-step errors of the known values, and the means and error growth of the next ``horizon`` ones."""
+    start = MAX_ORDER if len(w) > MAX_ORDER + 2 else 0
+    x = w - mean
+    e = np.concatenate([x[:start], one_step_errors(x, ar, ma, start)])
+    known, shock = list(x), [0.0] * len(ar) + [1.0]
+    late = np.concatenate([np.zeros(MAX_ORDER), e[start:], np.zeros(horizon)])
     for h in range(horizon):
-        val = fut_w[h] + ys[len(ys) - PERIOD]
-        ys.append(val)
-        fut.append(val)
-    psi = psi_weights(ar, ma, horizon)
-    sd = np.sqrt(sigma2 * np.cumsum(psi ** 2))
-    return fitted, (np.array(fut), sd)
+        at = MAX_ORDER + len(e) - start + h
+        known.append(sum(c * known[-1 - i] for i, c in enumerate(ar)) + sum(c * late[at - 1 - j] for j, c in enumerate(ma)))
+        shock.append(sum(c * shock[-1 - i] for i, c in enumerate(ar)) + (ma[h] if h < len(ma) else 0.0))
+    growth = np.sqrt(np.cumsum(np.square(shock[len(ar):len(ar) + horizon])))
+    return e, np.array(known[len(x):]) + mean, growth
 
 
-def order_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("wm_week")
-    y = pdf["qty"].to_numpy(dtype=float)
-    best = select_order(y)
-    store, item = int(pdf["store_nbr"].iloc[0]), int(pdf["item_nbr"].iloc[0])
-    if best is None:
-        return pd.DataFrame([{"store_nbr": store, "item_nbr": item, "n": len(y), "p": 0, "q": 0, "drift": False,
-                              "aic": None, "sigma2": None, "ar": [], "ma": [], "mean": 0.0,
-                              "status": "seasonal_naive" if len(y) > PERIOD else "too_short"}])
-    aic, p, q, drift, ar, ma, mean, sigma2 = best
-    return pd.DataFrame([{"store_nbr": store, "item_nbr": item, "n": len(y), "p": p, "q": q, "drift": drift,
-                          "aic": float(aic), "sigma2": sigma2, "ar": list(map(float, ar)), "ma": list(map(float, ma)),
-                          "mean": float(mean), "status": "ok"}])
+def _project(w: pd.Series, ar: pd.Series, ma: pd.Series, mean: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([project(np.asarray(v, dtype=float), a, m, mu) for v, a, m, mu in zip(w, ar, ma, mean)],
+                        columns=["errors", "ahead", "growth"])
 
 
-FORECAST_SCHEMA = ("store_nbr int, item_nbr int, wm_week int, kind string, forecast double, lower_80 double, "
-                   "upper_80 double, lower_95 double, upper_95 double, actual double, p int, q int, status string")
+def select_arima(series: DataFrame, keys: Sequence[str], week: str = "wm_week", value: str = "qty") -> DataFrame:
+    """The model with the lowest AIC for each series, among orders up to 3 with and without drift.
 
-
-def forecast_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    """History and 52 future rows of one series."""
-    horizon = HORIZON
-    pdf = pdf.sort_values("wm_week")
-    y = pdf["qty"].to_numpy(dtype=float)
-    best = select_order(y)
-    store, item = int(pdf["store_nbr"].iloc[0]), int(pdf["item_nbr"].iloc[0])
-    fitted, fut = forecast_series(y, best, horizon)
-    status = "ok" if best is not None else ("seasonal_naive" if len(y) > PERIOD else "too_short")
-    p = best[1] if best else 0
-    q = best[2] if best else 0
-    weeks = pdf["wm_week"].to_numpy(dtype=int)
-    rows = []
-    for t in range(len(y)):
-        f = fitted[t]
-        rows.append((store, item, int(weeks[t]), "history", None if np.isnan(f) else float(f), None, None, None, None,
-                     float(y[t]), p, q, status))
-    if fut is not None:
-        mean, sd = fut
-        for h in range(horizon):
-            m = float(mean[h])
-            idx = weeks[-1] % 100 - 1 + h + 1
-            label = int((weeks[-1] // 100 + idx // 52) * 100 + idx % 52 + 1)
-            rows.append((store, item, label, "future", m, m - Z80 * sd[h], m + Z80 * sd[h],
-                         m - Z95 * sd[h], m + Z95 * sd[h], None, p, q, status))
-    return pd.DataFrame(rows, columns=["store_nbr", "item_nbr", "wm_week", "kind", "forecast", "lower_80", "upper_80",
-                                       "lower_95", "upper_95", "actual", "p", "q", "status"])
+    Besides the model a row holds the series itself: ``weeks``, the values
+    ``y`` and their yearly differences ``w``. Series of up to 52 weeks have no
+    differences and get the status ``too_short``.
+    """
+    lines = series.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(week, value))).alias("line")).select(
+        *keys, F.col(f"line.{week}").alias("weeks"), F.col(f"line.{value}").cast("array<double>").alias("y"))
+    n_diff = F.greatest(F.size("y") - PERIOD, F.lit(0))
+    lines = lines.withColumn("w", F.zip_with(F.slice("y", PERIOD + 1, n_diff), F.slice("y", 1, n_diff), lambda a, b: a - b))
+    orders = F.sequence(F.lit(0), F.lit(MAX_ORDER))
+    tried = (lines.withColumn("p", F.explode(orders)).withColumn("q", F.explode(orders))
+             .withColumn("drift", F.explode(F.array(F.lit(False), F.lit(True))))
+             .withColumn("fit", F.pandas_udf(_fit, FIT)("w", "p", "q", "drift")))
+    n_free = F.col("p") + F.col("q") + F.col("drift").cast("int") + 1
+    aic = F.col("fit.used") * (F.log(2 * np.pi * F.greatest("fit.sigma2", F.lit(1e-300))) + 1) + 2 * n_free
+    best = tried.withColumn("aic", aic).groupBy(*keys).agg(
+        F.first("weeks").alias("weeks"), F.first("y").alias("y"), F.first("w").alias("w"),
+        F.min(F.struct(F.coalesce("aic", F.lit(np.inf)).alias("rank"), "p", "q", "drift", "aic", "fit")).alias("m"))
+    return best.select(*keys, "weeks", "y", "w", F.size("y").alias("n"), "m.p", "m.q", "m.drift", "m.aic", "m.fit.sigma2",
+                       "m.fit.ar", "m.fit.ma", "m.fit.mean", F.when(F.col("m.aic").isNull(), "too_short").otherwise("ok").alias("status"))
+
+
+def forecast_arima(models: DataFrame, keys: Sequence[str], week: str = "wm_week") -> DataFrame:
+    """History with fitted values and the next 52 weeks with 80% and 95% bounds, from ``select_arima``.
+
+    The first 52 weeks have no fitted value; series that are too short have no future rows.
+    """
+    run = models.where("status = 'ok'").withColumn("r", F.pandas_udf(_project, PROJECTION)("w", "ar", "ma", "mean"))
+    kept = [*keys, "p", "q", "status"]
+    null = F.lit(None).cast("double")
+    bounds = ["lower_80", "upper_80", "lower_95", "upper_95"]
+    # Positions before the first error give a NULL error and so a NULL fitted value.
+    past = run.select(*keys, "p", "q", "status", "weeks", "y", F.concat(F.array_repeat(null, PERIOD), F.col("r.errors")).alias("e")).union(
+        models.where("status <> 'ok'").select(*keys, "p", "q", "status", "weeks", "y", F.transform("y", lambda _: null)))
+    history = past.select(*kept, F.inline(F.arrays_zip("weeks", "y", "e"))).select(
+        *kept, F.col("weeks").alias(week), (F.col("y") - F.col("e")).alias("forecast"),
+        *[null.alias(b) for b in bounds], F.col("y").alias("actual"))
+    steps = run.select(*kept, "sigma2", F.element_at("weeks", -1).alias("last"), F.inline(F.arrays_zip(
+        F.sequence(F.lit(1), F.lit(PERIOD)).alias("h"), F.slice("y", -PERIOD, PERIOD).alias("year_before"),
+        F.col("r.ahead").alias("ahead"), F.col("r.growth").alias("growth"))))
+    middle, spread = F.col("year_before") + F.col("ahead"), F.sqrt("sigma2") * F.col("growth")
+    future = steps.select(*kept, next_week_label(F.col("last"), F.col("h")).alias(week), middle.alias("forecast"),
+                          *[(middle + z * spread).alias(b) for z, b in zip((-Z80, Z80, -Z95, Z95), bounds)], null.alias("actual"))
+    return history.unionByName(future)

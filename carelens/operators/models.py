@@ -7,11 +7,14 @@ and keyed, and fits of different grid points run concurrently.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,37 +125,38 @@ def grid_cross_validate(df: DataFrame, features: Pipeline, estimator, grid: list
     return [t / len(folds) for t in totals]
 
 
+def numeric_blocks(df: DataFrame, rows_per_block: int = 4096):
+    """The columns of ``df``, numbers or equally long number arrays, side by side as an RDD of NumPy matrices.
+
+    Rows reach Python in Arrow batches, never one by one; NULLs become NaN.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, rows_per_block):
+                part = batch.slice(at, rows_per_block)
+                columns = [c.flatten() if pa.types.is_list(c.type) else c for c in part.columns]
+                block = np.hstack([c.to_numpy(zero_copy_only=False).astype(np.float64).reshape(part.num_rows, -1) for c in columns])
+                yield pa.RecordBatch.from_arrays([pa.array([block.shape[1]], pa.int32()), pa.array([block.tobytes()])],
+                                                 names=["width", "data"])
+
+    return df.mapInArrow(pack, "width int, data binary").rdd.map(lambda r: np.frombuffer(r.data).reshape(-1, r.width))
+
+
 def cached_blocks(df: DataFrame, features: str, label: str, rows_per_block: int = 4096):
-    """Rows as cached NumPy blocks ``(X, y)`` for iterative solvers.
+    """Rows as cached NumPy blocks ``(X, y)`` for iterative solvers, and their number.
 
     Each pass of an iterative solver is then one ``treeAggregate`` over the
     cached blocks (as Spark's own ML optimizers do), with no per-pass query
     planning or row conversion.
     """
-    from pyspark.ml.functions import vector_to_array
-    from pyspark import StorageLevel
-
-    rows = df.select(vector_to_array(F.col(features)).alias("x"), F.col(label).cast("double").alias("y")).rdd
-
-    def to_blocks(it):
-        xs, ys = [], []
-        for r in it:
-            xs.append(r.x)
-            ys.append(r.y)
-            if len(xs) >= rows_per_block:
-                yield np.asarray(xs, dtype=np.float64), np.asarray(ys, dtype=np.float64)
-                xs, ys = [], []
-        if xs:
-            yield np.asarray(xs, dtype=np.float64), np.asarray(ys, dtype=np.float64)
-
-    blocks = rows.mapPartitions(to_blocks).persist(StorageLevel.MEMORY_AND_DISK)
-    n = blocks.map(lambda b: len(b[1])).sum()
-    return blocks, int(n)
+    rows = df.select(vector_to_array(F.col(features)).alias("x"), F.col(label).cast("double").alias("y"))
+    blocks = numeric_blocks(rows, rows_per_block).map(lambda m: (m[:, :-1], m[:, -1])).persist(StorageLevel.MEMORY_AND_DISK)
+    return blocks, int(blocks.map(lambda b: len(b[1])).sum())
 
 
-def sum_blocks(blocks, fn, zero):
+def sum_blocks(blocks, fn, zero, depth: int = 2):
     """Sum of ``fn(X, y)`` over all cached blocks, combined in a tree."""
-    return blocks.treeAggregate(zero, lambda acc, b: acc + fn(b[0], b[1]), lambda a, b: a + b, depth=2)
+    return blocks.treeAggregate(zero, lambda acc, b: acc + fn(b[0], b[1]), lambda a, b: a + b, depth=depth)
 
 
 def spread(df: DataFrame) -> DataFrame:

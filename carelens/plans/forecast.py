@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from carelens.functions.columns import week_to_date
 from carelens.operators import forecast as fc
+from carelens.operators.arima import forecast_arima, select_arima
 from carelens.session import scratch_path
-from carelens.sources.tables import read_table, write_csv
+from carelens.sources.tables import read_table, write_csv, write_parquet
 
 SERIES_KEYS = ["store_nbr", "item_nbr"]
 AS_OF = 202624
@@ -109,30 +110,30 @@ SELECT store_nbr, item_nbr, min(wm_week) AS first_week, max(wm_week) AS last_wee
        count(DISTINCT wm_week) AS n_weeks, sum(pos_qty) AS total_qty FROM weekly_pos GROUP BY ALL"""
 
 
-def _spread(spark: SparkSession, series: DataFrame) -> DataFrame:
-    """Hash-partitions series by key into the session's shuffle-partition count.
+def arima_models(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """The best seasonal ARIMA model of every eligible series, with the series itself.
 
-    Per-series model fitting is CPU-bound Python; an explicit partition count
-    keeps adaptive execution from merging the small shuffle output into a few
-    tasks, and the grouping reuses this partitioning without another shuffle.
+    Fitting is bound by Python, not by bytes, so the series are spread over
+    all shuffle partitions instead of the few that their size would ask for.
     """
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return series.repartition(n, *SERIES_KEYS)
+    return select_arima(nonzero_year_rows(spark, data_dir, as_of).repartition(n, *SERIES_KEYS), SERIES_KEYS)
 
 
 def arima_order_selection(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
     """Per eligible series, the ARIMA(p,0,q)(0,1,0) period-52 model with the lowest AIC."""
-    from carelens.operators import arima
-    series = _spread(spark, nonzero_year_rows(spark, data_dir, as_of))
-    return series.groupBy(*SERIES_KEYS).applyInPandas(arima.order_rows, arima.ORDER_SCHEMA)
+    return arima_models(spark, data_dir, as_of).drop("weeks", "y", "w")
 
 
 def weekly_sales_forecast(spark: SparkSession, data_dir: str, as_of: int = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Whole forecasting job: per-series seasonal ARIMA forecasts 52 weeks ahead with
-    80% and 95% bounds after the fitted history, written as CSV."""
-    from carelens.operators import arima
-    series = _spread(spark, nonzero_year_rows(spark, data_dir, as_of))
-    rows = series.groupBy(*SERIES_KEYS).applyInPandas(arima.forecast_rows, arima.FORECAST_SCHEMA)
+    80% and 95% bounds after the fitted history, written as CSV.
+
+    The models are stored first, as history and future both read them.
+    """
+    models_dir = scratch_path(spark, "weekly-models")
+    write_parquet(arima_models(spark, data_dir, as_of), models_dir)
+    rows = forecast_arima(spark.read.parquet(models_dir), SERIES_KEYS)
     result = rows.select(*SERIES_KEYS, "wm_week", week_to_date(F.col("wm_week")).alias("week_date"), "forecast",
                          "lower_80", "upper_80", "lower_95", "upper_95", "actual", "p", "q", "status")
     out_dir = out_dir or scratch_path(spark, "weekly-forecast")

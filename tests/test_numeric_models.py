@@ -3,7 +3,8 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from carelens.operators import arima
-from carelens.operators.kernels import fit_l1_hinge, fit_linear_svm, fit_nystroem, kernel_matrix
+from carelens.operators.kernels import fit_kernel_svms, fit_l1_hinge, fit_linear_svm, fit_nystroem, kernel_matrix, kernel_svm_accuracy, landmark_rows
+from carelens.operators.models import cached_blocks
 from carelens.operators.network import fit_tanh_network, gradients, init_weights
 
 
@@ -50,22 +51,98 @@ def test_nystroem_approximates_kernel(spark):
     assert np.abs(feats @ feats.T - exact).max() < 1e-6
 
 
-def test_arima_recovers_planted_ar1():
+def two_rings(spark, n=600):
+    """Made-up points labelled by whether they lie within a circle; no line separates them."""
+    x = np.random.default_rng(9).normal(size=(n, 2))
+    y = ((x ** 2).sum(1) < 1.4).astype(float)
+    return spark.createDataFrame([(Vectors.dense(r), float(t)) for r, t in zip(x, y)], ["features", "label"]).repartition(3), x, y
+
+
+def test_kernel_svms_reach_the_least_penalty_together(spark):
+    df, x, y = two_rings(spark)
+    blocks, _ = cached_blocks(df, "features", "label", rows_per_block=70)
+    rows = landmark_rows(df, "features", 40, 1)
+    settings = [(10.0, "rbf", 1.0, 2, 0.0), (5.0, "poly", 1.0, 2, 1.0), (5.0, "linear", 1.0, 2, 0.0), (900.0, "sigmoid", 0.01, 2, 0.5)]
+    fitted = fit_kernel_svms(blocks, rows, settings, tol=1e-10)
+    right = kernel_svm_accuracy(blocks, rows, settings, fitted)
+    assert right[0] > 0.97 and right[1] > 0.97 and right[2] < 0.8
+    for (c, *kernel), w in zip(settings[:3], fitted):
+        k, between = kernel_matrix(x, rows, *kernel), kernel_matrix(rows, rows, *kernel)
+        side = 2 * y - 1
+
+        def penalty(v):
+            return 0.5 * v[:-1] @ between @ v[:-1] + c * (np.maximum(0, 1 - side * (k @ v[:-1] + v[-1])) ** 2).sum()
+
+        rng = np.random.default_rng(2)
+        assert all(penalty(w) <= penalty(w + rng.normal(size=len(w)) * size) + 1e-6 for size in (1e-4, 1e-2, 1) for _ in range(30))
+
+
+def test_landmark_kernel_svm_is_as_right_as_the_exact_kernel(spark):
+    df, x, y = two_rings(spark, 800)
+    train, held_out = df.limit(600).cache(), df.subtract(df.limit(600)).cache()
+    shares = []
+    for landmarks in (600, 80):
+        features = fit_nystroem(train, "features", "rbf", 0.5, landmarks=landmarks)
+        scored = fit_linear_svm(features.transform(train), "kfeatures", "label", 1.0).transform(features.transform(held_out))
+        shares.append(scored.selectExpr("avg(cast(prediction = label as double))").first()[0])
+    assert shares[0] > 0.9 and abs(shares[0] - shares[1]) <= 0.02
+
+
+def seasonal_series(noise, ar=0.0, ma=0.0):
+    """Made-up weekly values whose yearly differences follow an ARMA(1, 1) process."""
+    w = np.zeros(len(noise))
+    for t in range(1, len(noise)):
+        w[t] = ar * w[t - 1] + noise[t] + ma * noise[t - 1]
+    y = [10.0 + i % 7 for i in range(52)]
+    for v in w:
+        y.append(y[-52] + v)
+    return y
+
+
+def test_arima_recovers_planted_models(spark):
     rng = np.random.default_rng(6)
-    n = 170
-    e = rng.normal(size=n)
-    w = np.zeros(n)
-    for t in range(1, n):
-        w[t] = 0.7 * w[t - 1] + e[t]
-    y = np.zeros(n + 52)
-    y[:52] = 10 + rng.normal(size=52)
-    for t in range(52, n + 52):
-        y[t] = y[t - 52] + w[t - 52]
-    best = arima.select_order(y)
-    aic, p, q, drift, ar, ma, mean, sigma2 = best
-    assert p >= 1 and ar[0] == pytest.approx(0.7, abs=0.15)
-    fitted, (fut, sd) = arima.forecast_series(y, best, 52)
-    assert len(fut) == 52 and np.all(np.diff(sd) >= -1e-12)
+    lines = {1: seasonal_series(rng.normal(size=600), ar=0.7), 2: seasonal_series(rng.normal(size=600), ma=0.6),
+             3: seasonal_series(np.zeros(60)), 4: [1.0] * 30, 5: [1.0] * 52 + [3.0]}
+    weeks = [(2010 + i // 52) * 100 + i % 52 + 1 for i in range(800)]
+    rows = [(k, weeks[i], float(v)) for k, y in lines.items() for i, v in enumerate(y)]
+    series = spark.createDataFrame(rows, "k int, wm_week int, qty double")
+    models = arima.select_arima(series, ["k"]).cache()
+    found = {r.k: r for r in models.collect()}
+    assert found[1].p >= 1 and found[1].sigma2 == pytest.approx(1, abs=0.15)
+    assert found[2].q >= 1 or found[2].p >= 2
+    assert found[2].sigma2 == pytest.approx(1, abs=0.15)
+    assert (found[3].p, found[3].q, found[3].drift, found[3].sigma2) == (0, 0, False, 0.0)
+    assert [found[k].status for k in range(1, 6)] == ["ok", "ok", "ok", "too_short", "ok"]
+
+    out = arima.forecast_arima(models, ["k"]).collect()
+    for k, y in lines.items():
+        past = sorted((r for r in out if r.k == k and r.actual is not None), key=lambda r: r.wm_week)
+        future = sorted((r for r in out if r.k == k and r.actual is None), key=lambda r: r.wm_week)
+        assert [r.actual for r in past] == y and all(r.forecast is None for r in past[:52])
+        assert all(r.forecast is not None for r in past[52:])
+        assert [r.wm_week for r in future] == ([] if k == 4 else weeks[len(y):len(y) + 52])
+        widths = [r.upper_95 - r.lower_95 for r in future]
+        assert all(a <= b + 1e-9 for a, b in zip(widths, widths[1:]))
+    flat = sorted((r for r in out if r.k == 3 and r.actual is None), key=lambda r: r.wm_week)
+    assert [r.forecast for r in flat] == lines[3][-52:]
+
+
+def test_arma_fit_and_projection_match_plain_recursions():
+    rng = np.random.default_rng(8)
+    noise = rng.normal(size=3000)
+    w = np.zeros(3000)
+    for t in range(1, 3000):
+        w[t] = 0.5 * w[t - 1] + noise[t] + 0.4 * noise[t - 1]
+    ar, ma, mean, sigma2, used = arima.fit_arma(w + 2, 1, 1, True)
+    assert ar[0] == pytest.approx(0.5, abs=0.08) and ma[0] == pytest.approx(0.4, abs=0.08)
+    assert mean == pytest.approx(2, abs=0.2) and sigma2 == pytest.approx(1, abs=0.1) and used == 2997
+    e, ahead, growth = arima.project(w, ar, ma, 0.0, 3)
+    for t in range(4, 200):
+        assert e[t] == pytest.approx(w[t] - ar[0] * w[t - 1] - ma[0] * e[t - 1])
+    first = ar[0] * w[-1] + ma[0] * e[-1]
+    assert ahead == pytest.approx([first, ar[0] * first, ar[0] ** 2 * first])
+    shocks = [1, ar[0] + ma[0], ar[0] * (ar[0] + ma[0])]
+    assert growth == pytest.approx(np.sqrt(np.cumsum(np.square(shocks))))
 
 
 def test_evolve_finds_enumerated_optimum():
