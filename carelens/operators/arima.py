@@ -119,13 +119,17 @@ def select_arima(series: DataFrame, keys: Sequence[str], week: str = "wm_week",
     Besides the model a row holds the series itself: ``weeks``, the values
     ``y`` and their yearly differences ``w``. Series of up to 52 weeks have no
     differences and get the status ``too_short``.
+
+    Fitting is bound by Python, not by bytes, so the series are dealt out to
+    all shuffle partitions instead of the few that their size would ask for.
     """
+    n_parts = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lines = series.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(week, value))).alias("line")).select(
         *keys, F.col(f"line.{week}").alias("weeks"), F.col(f"line.{value}").cast("array<double>").alias("y"))
     n_diff = F.greatest(F.size("y") - PERIOD, F.lit(0))
     lines = lines.withColumn("w", F.zip_with(F.slice("y", PERIOD + 1, n_diff), F.slice("y", 1, n_diff), lambda a, b: a - b))
     orders = F.sequence(F.lit(0), F.lit(MAX_ORDER))
-    tried = (lines.withColumn("p", F.explode(orders)).withColumn("q", F.explode(orders))
+    tried = (lines.repartition(n_parts).withColumn("p", F.explode(orders)).withColumn("q", F.explode(orders))
              .withColumn("drift", F.explode(F.array(F.lit(False), F.lit(True))))
              .withColumn("fit", F.pandas_udf(_fit, FIT)("w", "p", "q", "drift")))
     n_free = F.col("p") + F.col("q") + F.col("drift").cast("int") + 1

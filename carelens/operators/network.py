@@ -108,40 +108,37 @@ def network_output(df: DataFrame, features: str, weights: list[np.ndarray], out:
 
 
 def fit_tanh_networks(blocks, n: int, dim: int, configs: list[tuple]) -> list[list[np.ndarray]]:
-    """Trains several networks at once over the same cached blocks.
+    """Trains several networks of one hidden layer at once over the same cached blocks.
 
     ``configs`` holds (hidden units, rate, momentum, epochs, seed) per
-    network. Each epoch is one tree aggregation returning the gradients of
-    every network still training; a network stops after its own epochs.
+    network. The hidden units of all networks stand side by side in one
+    matrix, so an epoch is one tree aggregation with a few large products; a
+    network leaves it after its own epochs.
     """
-    weights = [init_weights(dim, (int(h),), int(s)) for h, _, _, _, s in configs]
-    prev = [[np.zeros_like(w) for w in ws] for ws in weights]
-    epochs = [int(c[3]) for c in configs]
-    sc = blocks.context
-    for epoch in range(max(epochs, default=0)):
-        active = [i for i, e in enumerate(epochs) if epoch < e]
-        bw = sc.broadcast([weights[i] for i in active])
-        sizes = [sum(w.size for w in weights[i]) for i in active]
+    begun = [init_weights(dim, (int(h),), int(s)) for h, _, _, _, s in configs]
+    units = np.array([int(c[0]) for c in configs], dtype=int)
+    rate, momentum, epochs = (np.repeat([float(c[i]) for c in configs], units) for i in (1, 2, 3))
+    # One column per hidden unit: its input weights, its bias and, last, its output weight.
+    weights = np.vstack([np.hstack([w[0] for w in begun]), np.hstack([w[1][:, 0] for w in begun])]) if configs else np.zeros((dim + 2, 0))
+    last = np.zeros_like(weights)
+    for epoch in range(int(epochs.max(initial=0))):
+        on = epochs > epoch
+        sizes = units[[int(c[3]) > epoch for c in configs]]
+        sent = blocks.context.broadcast(weights[:, on])
 
         def block_grad(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-            parts = []
-            for ws in bw.value:
-                g, _ = gradients(x, y, ws)
-                parts += [t.ravel() for t in g]
-            return np.concatenate(parts)
-
-        flat = sum_blocks(blocks, block_grad, np.zeros(sum(sizes))) / max(n, 1)
-        bw.unpersist()
-        pos = 0
-        for i in active:
-            _, rate, momentum, _, _ = configs[i]
-            change = []
-            for w in weights[i]:
-                change.append(-flat[pos:pos + w.size].reshape(w.shape))
-                pos += w.size
-            weights[i] = [w + rate * c + momentum * p for w, c, p in zip(weights[i], change, prev[i])]
-            prev[i] = change
-    return weights
+            w = sent.value
+            rows = np.hstack([x, np.ones((len(x), 1))])
+            hidden = np.tanh(rows @ w[:-1])
+            out = np.tanh(np.add.reduceat(hidden * w[-1], np.cumsum(sizes) - sizes, axis=1))
+            delta = np.repeat((out - y[:, None]) * (1 - out ** 2), sizes, axis=1)
+            return np.vstack([rows.T @ (delta * w[-1] * (1 - hidden ** 2)), (hidden * delta).sum(0)])
+
+        change = -sum_blocks(blocks, block_grad, np.zeros((dim + 2, int(on.sum())))) / max(n, 1)
+        sent.unpersist()
+        weights[:, on] += rate[on] * change + momentum[on] * last[:, on]
+        last[:, on] = change
+    return [[part[:-1], part[-1][:, None]] for part in np.split(weights, np.cumsum(units)[:-1], axis=1)] if configs else []
 
 
 def network_accuracy(blocks, weights: list[list[np.ndarray]]) -> np.ndarray:

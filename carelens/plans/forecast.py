@@ -111,13 +111,8 @@ SELECT store_nbr, item_nbr, min(wm_week) AS first_week, max(wm_week) AS last_wee
 
 
 def arima_models(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
-    """The best seasonal ARIMA model of every eligible series, with the series itself.
-
-    Fitting is bound by Python, not by bytes, so the series are spread over
-    all shuffle partitions instead of the few that their size would ask for.
-    """
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return select_arima(nonzero_year_rows(spark, data_dir, as_of).repartition(n, *SERIES_KEYS), SERIES_KEYS)
+    """The best seasonal ARIMA model of every eligible series, with the series itself."""
+    return select_arima(nonzero_year_rows(spark, data_dir, as_of), SERIES_KEYS)
 
 
 def arima_order_selection(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:

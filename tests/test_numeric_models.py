@@ -5,7 +5,7 @@ from pyspark.ml.linalg import Vectors
 from carelens.operators import arima
 from carelens.operators.kernels import fit_kernel_svms, fit_l1_hinge, fit_linear_svm, fit_nystroem, kernel_matrix, kernel_svm_accuracy, landmark_rows
 from carelens.operators.models import cached_blocks
-from carelens.operators.network import fit_tanh_network, gradients, init_weights
+from carelens.operators.network import fit_tanh_network, fit_tanh_networks, gradients, init_weights
 
 
 def test_network_gradient_matches_finite_differences():
@@ -30,6 +30,16 @@ def test_network_learns_xor(spark):
     assert history[-1] < 0.5 * history[0]
 
 
+def test_networks_trained_together_equal_those_trained_alone(spark):
+    df, _, _ = two_rings(spark, 60)
+    blocks, n = cached_blocks(df, "features", "label", rows_per_block=11)
+    configs = [(3, 0.5, 0.1, 7, 1), (5, 0.2, 0.9, 3, 2), (4, 0.9, 0.0, 5, 3)]
+    together = fit_tanh_networks(blocks, n, 2, configs)
+    for weights, (hidden, rate, momentum, epochs, seed) in zip(together, configs):
+        alone, _ = fit_tanh_network(df, "features", "label", (hidden,), epochs, rate, momentum, seed)
+        assert all(np.allclose(a, b) for a, b in zip(weights, alone))
+
+
 def test_l1_hinge_finds_planted_signal(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(400, 6))
