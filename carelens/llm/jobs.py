@@ -124,6 +124,7 @@ def documents_with_moved_middles(spark: SparkSession, data_dir: str) -> DataFram
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of every document: counts and digest of known formats, and all spans, also those revealed by context."""
     found = personal_data.personal_data(read_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)]
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.span_text(F.col("base")), 256).alias("base_sha256"),
                         personal_data.span_text(F.col("spans")).alias("spans"))

@@ -127,3 +127,14 @@ def test_personal_data_equals_brute_force_and_learns_contexts(spark):
     assert personal_data.personal_data(table.limit(0)).collect() == []
     alone = personal_data.personal_data(spark.createDataFrame([(1, "é a@b.org")], "doc_id long, text string")).select(personal_data.span_text(F.col("spans"))).first()
     assert alone[0] == "email:2:9"
+
+
+def test_personal_data_job_counts_each_kind(spark, tmp_path):
+    # Made-up identifiers.
+    texts = {1: "a@b.org, c@d.org and 1.2.3.4", 2: "+1 222 333 4444 or 1.1.1.1, 2.2.2.2, 3.3.3.3", 3: "4111111111111111 e@f.org", 4: None, 5: "4111 1111 1111 1111"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in jobs.document_personal_data(spark, str(tmp_path)).collect()}
+    for doc_id, text in texts.items():
+        base, row = known_formats(text or ""), got[doc_id]
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(kind == k for _, kind, _ in base) for k in range(4)]
+        assert row.base_sha256 == sha(",".join(f"{list(BASE)[kind]}:{start}:{end}" for start, kind, end in base))
