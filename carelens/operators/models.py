@@ -81,15 +81,17 @@ ROWS_PER_PARTITION = 200_000
 
 
 def sized(df: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """Coalesces to about one partition per ``ROWS_PER_PARTITION`` rows.
+    """Deals the rows to about one partition per ``ROWS_PER_PARTITION`` of them.
 
     Iterative fits run one job per iteration, so on small inputs the task
     count, not the data, sets the cost; large inputs keep their partitions.
-    ``n_rows`` may be any cheap upper bound (such as a Parquet row count).
+    The rows are shuffled, so that the steps before still run in their own
+    tasks, each with its own memory. ``n_rows`` may be any cheap upper bound
+    (such as a Parquet row count).
     """
     n = df.count() if n_rows is None else n_rows
     target = max(1, -(-n // ROWS_PER_PARTITION))
-    return df.coalesce(target) if target < df.sparkSession.sparkContext.defaultParallelism else df
+    return df.repartition(target) if target < df.sparkSession.sparkContext.defaultParallelism else df
 
 
 def grid_cross_validate(df: DataFrame, features: Pipeline, estimator, grid: list, evaluator, fold_col: str,

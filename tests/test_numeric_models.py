@@ -4,7 +4,7 @@ from pyspark.ml.linalg import Vectors
 
 from carelens.operators import arima
 from carelens.operators.kernels import fit_kernel_svms, fit_l1_hinge, fit_linear_svm, fit_nystroem, kernel_matrix, kernel_svm_accuracy, landmark_rows
-from carelens.operators.models import cached_blocks
+from carelens.operators.models import cached_blocks, sized
 from carelens.operators.network import fit_tanh_network, fit_tanh_networks, gradients, init_weights
 
 
@@ -167,3 +167,14 @@ def test_evolve_finds_enumerated_optimum():
     history, (best, fit), (ever, ever_fit) = evolve(space, fitness, population=30, generations=15, mut=0.5, indpb=0.5)
     assert ever_fit >= fit and ever == (5.0, 2.0)
     assert sum(calls) <= 30 * 16 and {h["generation"] for h in history} == set(range(16))
+
+
+def test_steps_before_sized_rows_keep_their_own_tasks(spark):
+    def task(batches):
+        from pyspark import TaskContext
+        for batch in batches:
+            yield batch.assign(task=TaskContext.get().partitionId())
+
+    rows = sized(spark.range(0, 800, 1, 8).mapInPandas(task, "id long, task long"), 800)
+    assert rows.rdd.getNumPartitions() == 1
+    assert {r.task for r in rows.collect()} == set(range(8)) and rows.count() == 800
