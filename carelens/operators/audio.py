@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FRAME = 2048
+#: Clips that a task holds as numbers at once.
+CLIPS_AT_ONCE = 16
 DECODED_SCHEMA = ("clip_id long, status string, sample_rate int, channels int, bits int, n_samples int, "
                   "samples array<double>")
 
@@ -59,8 +61,15 @@ def decode_wav(data: bytes) -> tuple | None:
     return None
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _portions(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """The same rows, at most ``rows`` at once, so that a batch's results never lie in memory together."""
     for pdf in batches:
+        for at in range(0, len(pdf), rows):
+            yield pdf.iloc[at:at + rows]
+
+
+def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in _portions(batches, CLIPS_AT_ONCE):
         out = {"clip_id": [], "status": [], "sample_rate": [], "channels": [], "bits": [], "n_samples": [],
                "samples": []}
         for cid, wav in zip(pdf["clip_id"], pdf["wav"]):
@@ -90,7 +99,7 @@ def read_wavs(clips: DataFrame) -> DataFrame:
 
 
 def _spectrum_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
+    for pdf in _portions(batches, CLIPS_AT_ONCE):
         mags = []
         for x in pdf["samples"]:
             x = np.asarray(x, dtype=np.float64)

@@ -2,6 +2,7 @@ import io
 import wave
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -89,3 +90,12 @@ def test_frames_and_bands(spark, sf01):
     bands = audio.audio_band_features(spark, sf01).groupBy("clip_id", "width").sum("n_bins").collect()
     bins = {c.clip_id: len(c.samples) // 2 - 1 for c in dec}
     assert all(r["sum(n_bins)"] == bins[r.clip_id] for r in bands)
+
+
+def test_clips_are_decoded_and_transformed_a_few_at_a_time():
+    wav = _wav(np.linspace(-1, 1, 64))
+    decoded = list(au._decode_batches(iter([pd.DataFrame({"clip_id": range(100), "wav": [wav] * 100})])))
+    spectra = list(au._spectrum_batches(iter([pd.concat(decoded)])))
+    for parts in (decoded, spectra):
+        assert max(map(len, parts)) <= au.CLIPS_AT_ONCE
+        assert [i for part in parts for i in part["clip_id"]] == list(range(100))
