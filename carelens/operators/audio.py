@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FRAME = 2048
-#: Clips that a task holds as numbers at once.
+#: Clips, and frames, that a task holds as numbers at once.
 CLIPS_AT_ONCE = 16
+FRAMES_AT_ONCE = 256
 DECODED_SCHEMA = ("clip_id long, status string, sample_rate int, channels int, bits int, n_samples int, "
                   "samples array<double>")
 
@@ -145,9 +146,7 @@ def frame_signal(decoded: DataFrame, size: int = FRAME) -> DataFrame:
 
 
 def _peak_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
+    for pdf in _portions(batches, FRAMES_AT_ONCE):
         y = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["samples"]])
         n = y.shape[1]
         power = np.abs(np.fft.rfft(y, axis=1)) ** 2
