@@ -1,3 +1,5 @@
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -189,3 +191,28 @@ def test_arma_filters_follow_their_recurrences():
         if arima.is_stable(-coefs):
             undone = np.convolve(arima.inverse_filter(coefs, 130), np.append(1.0, coefs))[:130]
             assert np.allclose(undone, np.eye(1, 130)[0], atol=1e-9)
+
+
+def test_cached_blocks_are_stored_compressed(spark):
+    rows = [(Vectors.dense([float(i % 3 == j) for j in range(40)]), float(i % 2)) for i in range(500)]
+    blocks, _ = cached_blocks(spark.createDataFrame(rows, ["features", "label"]).coalesce(1), "features", "label")
+    block = blocks.first()
+    stored = pickle.dumps(block)
+    assert len(stored) < block[0].nbytes / 10
+    assert all((a == b).all() for a, b in zip(pickle.loads(stored), block))
+
+
+def test_hinge_with_class_weights_reaches_the_least_penalty(spark):
+    df, x, y = two_rings(spark)
+    blocks, _ = cached_blocks(df, "features", "label", rows_per_block=70)
+    rows, kernel, bend = landmark_rows(df, "features", 30, 1), ("rbf", 1.0, 2, 0.0), 0.5
+    w, = fit_kernel_svms(blocks, rows, [(2.0, *kernel)], tol=1e-10, bend=bend, class_weights=(0.5, 3.0))
+    k, between, side = kernel_matrix(x, rows, *kernel), kernel_matrix(rows, rows, *kernel), 2 * y - 1
+
+    def penalty(v):
+        short = np.maximum(0, 1 - side * (k @ v[:-1] + v[-1]))
+        loss = np.where(short < bend, short ** 2 / (2 * bend), short - bend / 2)
+        return 0.5 * v[:-1] @ between @ v[:-1] + 2.0 * (np.where(y > 0, 3.0, 0.5) * loss).sum()
+
+    rng = np.random.default_rng(2)
+    assert all(penalty(w) <= penalty(w + rng.normal(size=len(w)) * size) + 1e-4 for size in (1e-4, 1e-2, 1) for _ in range(30))
