@@ -128,16 +128,17 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _jump(rows: DataFrame, n_nodes: int, combine) -> DataFrame:
+def _jump(rows: DataFrame, combine) -> DataFrame:
     """Doubles the reach of every row's pointer ``up`` until it leaves the graph.
 
-    After k rounds a pointer spans 2 ** k nodes, so a path of any length takes
-    the logarithm of the number of nodes. ``combine`` gets the rows and the same rows by the
-    node that is pointed at, and returns the next rows. Pointers that are left
-    at the end go round a circle.
+    There is one row per node. After k rounds a pointer spans 2 ** k nodes, so
+    a path of any length takes the logarithm of its graph's number of nodes,
+    however many graphs there are. ``combine`` gets the rows and returns the
+    next ones. Pointers that are left at the end go round a circle.
     """
     rows = _checkpointed(rows)
-    for _ in range(n_nodes.bit_length() + 1):
+    largest = rows.groupBy(G).count().agg(F.max("count")).first()[0] or 0
+    for _ in range(largest.bit_length() + 1):
         if rows.where("up is not null").isEmpty():
             break
         rows = _checkpointed(combine(rows))
@@ -165,7 +166,7 @@ def peel_layers(edges: DataFrame) -> DataFrame:
         return rows.join(far, [G, "up"], "left").select(G, "node", F.col("next").alias("up"), F.coalesce("far", "anchor").alias("anchor"),
                                                         (F.col("behind") + F.coalesce("more", F.lit(0))).alias("behind"), "is_source")
 
-    placed = _jump(begun.withColumn("behind", F.coalesce("behind", F.lit(0))), nodes.count(), skip)
+    placed = _jump(begun.withColumn("behind", F.coalesce("behind", F.lit(0))), skip)
     meeting = placed.where("node = anchor")
     links = _checkpointed(e.join(meeting.select(G, F.col("node").alias("v")), [G, "v"]).join(
         placed.select(G, F.col("node").alias("u"), "anchor", "behind", F.col("up").isNotNull().alias("circle")), [G, "u"])
@@ -216,6 +217,6 @@ def roll_up_weights(edges: DataFrame) -> DataFrame:
         return rows.join(below, [G, "node"], "left").join(far, [G, "up"], "left").select(
             G, "node", "source", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"))
 
-    rolled = _jump(begun, edges.count(), gather)
+    rolled = _jump(begun, gather)
     circles = rolled.where("up is not null").select(G).distinct()
     return rolled.join(circles, G, "left_anti").select(G, "source", F.col("node").alias("target"), F.col("total").alias("rolled_value"))

@@ -113,3 +113,16 @@ def test_chain_of_ten_thousand_nodes(spark):
     assert layers == {(1, f"n{i}"): i for i in range(n + 1)} | {(1, "leaf"): n} | {(2, x): None for x in "abcd"}
     rolled = {(r.source, r.target): r.rolled_value for r in fl.roll_up_weights(edges).collect()}
     assert rolled == {(f"n{i}", f"n{i + 1}"): 2.0 for i in range(n)} | {("n0", "leaf"): 3.0}
+
+
+@pytest.mark.parametrize("layered", [fl.node_layers, fl.roll_up_weights])
+def test_rounds_follow_the_largest_graph_not_their_number(spark, monkeypatch, layered):
+    """Circles never end, so they take every round that is allowed."""
+    made, checkpointed = [], fl._checkpointed
+    monkeypatch.setattr(fl, "_checkpointed", lambda df: made.append(df) or checkpointed(df))
+    counts = []
+    for n in (1, 300):
+        made.clear()
+        layered(_edges(spark, [(g, *link, 1.0) for g in range(n) for link in ("ab", "ba")])).collect()
+        counts.append(len(made))
+    assert counts[0] == counts[1]
