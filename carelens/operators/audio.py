@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FRAME = 2048
+#: Clips that one task gets; Python may receive all of them in one batch.
+CLIPS_PER_TASK = 64
 #: Clips, and frames, that a task holds as numbers at once.
 CLIPS_AT_ONCE = 16
 FRAMES_AT_ONCE = 256
@@ -95,8 +97,13 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def read_wavs(clips: DataFrame) -> DataFrame:
-    """Decodes each clip's WAV bytes; one row per clip with status 'ok' or 'invalid'."""
-    return clips.select("clip_id", "wav").mapInPandas(_decode_batches, DECODED_SCHEMA)
+    """Decodes each clip's WAV bytes; one row per clip with status 'ok' or 'invalid'.
+
+    The clips are dealt to tasks of about equal size, so that more clips make
+    more tasks and not larger ones, here and in the steps that follow.
+    """
+    tasks = max(1, -(-clips.count() // CLIPS_PER_TASK))
+    return clips.select("clip_id", "wav").repartition(tasks).mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
 def _spectrum_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -5,6 +5,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from carelens.operators import audio as au
 from carelens.plans import audio
@@ -99,3 +100,10 @@ def test_clips_are_decoded_and_transformed_a_few_at_a_time():
     for parts in (decoded, spectra):
         assert max(map(len, parts)) <= au.CLIPS_AT_ONCE
         assert [i for part in parts for i in part["clip_id"]] == list(range(100))
+
+
+def test_more_clips_make_more_tasks_not_larger_ones(spark):
+    # Made-up bytes that are no WAV files.
+    clips = spark.createDataFrame([(i, b"no clip") for i in range(1000)], "clip_id long, wav binary").coalesce(1)
+    sizes = [r["count"] for r in au.read_wavs(clips).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= au.CLIPS_PER_TASK + 1
