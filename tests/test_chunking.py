@@ -80,3 +80,10 @@ def test_features_and_phrases(spark):
     lexicon = spark.createDataFrame([], "word string, tag string, lemma string, n_uses long")
     norm = sorted(r.normalized for r in ch.normalize_phrases(ch.iob_phrases(chunks), lexicon).collect())
     assert norm == ["big bill", "fee"]
+
+
+def test_large_survey_tables_have_a_partition_for_every_few_surveys(spark, tmp_path):
+    spark.range(60_000).selectExpr("id AS survey_id", "'late bill' AS feedback").write.parquet(str(tmp_path / "survey_feedback.parquet"))
+    rows = feedback.surveys(spark, str(tmp_path))
+    assert rows.rdd.getNumPartitions() == 6
+    assert rows.count() == 60_000
