@@ -216,3 +216,18 @@ def test_hinge_with_class_weights_reaches_the_least_penalty(spark):
 
     rng = np.random.default_rng(2)
     assert all(penalty(w) <= penalty(w + rng.normal(size=len(w)) * size) + 1e-4 for size in (1e-4, 1e-2, 1) for _ in range(30))
+
+
+def test_cached_kernel_features_are_not_shuffled(spark, monkeypatch):
+    from pyspark.ml.feature import VectorAssembler
+    from carelens.operators import kernels
+    rows = VectorAssembler(inputCols=["x"], outputCol="kfeatures").transform(
+        spark.range(0, 40, 1, 2).selectExpr("id / 20 - 1 AS x", "CAST(id >= 20 AS double) AS label")).persist()
+
+    def shuffle(df):
+        raise AssertionError("cached rows were dealt anew")
+
+    monkeypatch.setattr(kernels, "sized", shuffle)
+    model = fit_linear_svm(rows, "kfeatures", "label", 10.0)
+    rows.unpersist()
+    assert model.coefficients[0] > 0
