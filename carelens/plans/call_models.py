@@ -21,7 +21,7 @@ from carelens.operators.kernels import fit_l1_hinge, fit_linear_svm, fit_nystroe
 from carelens.operators.network import fit_tanh_network, network_output
 from carelens.operators.models import sized
 from carelens.operators.prep import split_rows
-from carelens.plans.calls import call_features
+from carelens.plans.calls import call_features, calls_merged
 
 # Polynomial kernel settings of the calibrated tier-one classifier.
 POLY_C = 10 ** 1.21
@@ -123,8 +123,7 @@ def call_toggle_optimizer(spark: SparkSession, data_dir: str, seed: int = 42, ma
     for k, v in levels:
         values.setdefault(k, []).append(v)
     sizes = [len(v) for v in values.values()]
-    modes = {r.toggle_key: r.mode_value for r in cl.toggle_modes(cl.merge_calls(
-        cl.records_with_outcomes(*_inputs(spark, data_dir)))).collect()}
+    modes = {r.toggle_key: r.mode_value for r in cl.toggle_modes(calls_merged(spark, data_dir)).collect()}
     modal = tuple(v.index(modes[k]) for k, v in values.items())
 
     def probabilities(candidates: DataFrame) -> DataFrame:
@@ -152,8 +151,3 @@ def call_toggle_optimizer(spark: SparkSession, data_dir: str, seed: int = 42, ma
     rows = [(k, v[int(i)], modes[k], float(best_p), float(modal_p)) for (k, v), i in zip(values.items(), best)]
     return spark.createDataFrame(rows, "toggle_key string, best_value string, modal_value string, "
                                        "best_probability double, modal_probability double")
-
-
-def _inputs(spark: SparkSession, data_dir: str):
-    from carelens.plans.calls import members, node_codes
-    return members(spark, data_dir), node_codes(spark, data_dir)
